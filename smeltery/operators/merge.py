@@ -189,3 +189,17 @@ def merge_batches(batches: DataFrame, updates: DataFrame, key: str = "import_bat
         else:
             cols.append(F.col(c))
     return j.select(*cols)
+
+
+def merge_latest(current: DataFrame, changes: DataFrame, keys: list[str], order: list) -> DataFrame:
+    """Keyed merge where the row that is latest by ``order`` wins, whichever
+    side it comes from, so replays and late arrivals never regress a key."""
+    return keep_last(current.unionByName(changes.select(*current.columns)), keys, order)
+
+
+def replace_groups(current: DataFrame, fresh: DataFrame, group_keys: list[str]) -> DataFrame:
+    """Replace every row of the groups present in ``fresh`` by ``fresh``'s
+    rows (a group that recomputes to nothing is listed in ``fresh`` with
+    NULL payload by the caller or simply removed)."""
+    kept = current.join(fresh.select(*group_keys).distinct(), group_keys, "left_anti")
+    return kept.unionByName(fresh.select(*current.columns))
