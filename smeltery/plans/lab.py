@@ -426,3 +426,80 @@ def ash_analysis_load(spark: SparkSession, base_dir: str) -> DataFrame:
                                                                          "dd/MM/yyyy"]))
     recs = null_negative(recs.filter(F.col("date").isNotNull()), ASH_FIELDS).dropna(how="all", subset=ASH_FIELDS)
     return daily_mean(recs, ["site", "material_type", "date"], ASH_FIELDS)
+
+
+# --- sheet resolution -----------------------------------------------------------
+
+# Lab sheet names as configured.
+CONFIGURED_SHEETS = ([f"ORE GRADE {c}" for c in "ABCDEFGH"] +
+                     ["FLUX DOLO", "FLUX LIME", "Coke Own", "PCI LAB 2", "NUT COKE", "PELLET A", "SINTER",
+                      "BF1 SINTER LAB", "FINES COKE", "FINES SINTER", "FINES ORE A", "FINES DOLO", "FINES PELLET",
+                      "COKE", "SP2 PRODUCT", "DUST BASIC", "DC DUST", "GAS CLEANING DUST"])
+
+
+def resolve_sheets(sheets: DataFrame, configured: list[str]) -> DataFrame:
+    """Per (workbook, configured name): the sheet equal to it, else the
+    smallest sheet equal after folding case and white space."""
+    spark = sheets.sparkSession
+    conf = spark.createDataFrame([(c,) for c in configured], "configured string") \
+        .withColumn("ckey", fold("configured"))
+    s = sheets.withColumn("skey", fold("sheet"))
+    j = s.join(F.broadcast(conf), F.col("skey") == F.col("ckey"))
+    exact = F.col("sheet") == F.col("configured")
+    best = j.groupBy("workbook", "configured").agg(
+        F.min_by(F.struct("sheet", exact.alias("exact")), F.struct((~exact).alias("e"), F.col("sheet"))).alias("b"))
+    return best.select("workbook", "configured", F.col("b.sheet").alias("sheet"), F.col("b.exact").alias("exact"))
+
+
+def missing_sheets(sheets: DataFrame, resolved: DataFrame, configured: list[str]) -> DataFrame:
+    """Configured sheets a workbook lacks, reported as warnings."""
+    spark = sheets.sparkSession
+    conf = spark.createDataFrame([(c,) for c in configured], "configured string")
+    grid = sheets.select("workbook").distinct().crossJoin(F.broadcast(conf))
+    return grid.join(resolved, ["workbook", "configured"], "left_anti")
+
+
+def sheet_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Configured lab sheet names resolved in every workbook."""
+    sheets = _lab(spark, base_dir).select("workbook", "sheet").distinct()
+    return resolve_sheets(sheets, CONFIGURED_SHEETS)
+
+
+# Ash materials in claiming order with their sheet-name patterns.
+ASH_PATTERNS = [("coke", "*COKE*"), ("nutcoke", "*NUTCOKE*"), ("pci", "*PCI*")]
+
+
+def glob_regex(pattern: str) -> str:
+    return "^" + "".join(".*" if ch == "*" else "." if ch == "?" else ("\\" + ch if not ch.isalnum() else ch)
+                         for ch in pattern) + "$"
+
+
+def claim_sheets(sheets: DataFrame, patterns=None) -> DataFrame:
+    """Each material in turn claims the first unclaimed sheet (in key order)
+    matching its pattern; greedy, per workbook, over the sorted sheet list."""
+    patterns = patterns or ASH_PATTERNS
+    keyed = sheets.withColumn("key", alnum_upper("sheet"))
+    per = keyed.groupBy("workbook").agg(F.array_sort(F.collect_set(F.struct("key", "sheet"))).alias("s"))
+    init = F.struct(F.array().cast("array<string>").alias("taken"),
+                    F.array().cast("array<struct<material_type:string,sheet:string>>").alias("out"))
+
+    def step(name, regex):
+        def f(acc):
+            free = F.filter("s", lambda x: x["key"].rlike(regex) & ~F.array_contains(acc["taken"], x["sheet"]))
+            pick = F.try_element_at(free, F.lit(1))
+            return F.when(pick.isNull(), acc).otherwise(F.struct(
+                F.array_append(acc["taken"], pick["sheet"]).alias("taken"),
+                F.array_append(acc["out"], F.struct(F.lit(name).alias("material_type"),
+                                                    pick["sheet"].alias("sheet"))).alias("out")))
+        return f
+    acc = init
+    for name, pat in patterns:
+        acc = step(name, glob_regex(pat))(acc)
+    return per.select("workbook", F.explode(acc["out"]).alias("c")).select(
+        "workbook", "c.material_type", "c.sheet")
+
+
+def sheet_by_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ash sheet claimed by each material in every ash workbook."""
+    sheets = _lab(spark, base_dir).filter(F.col("workbook").contains("ASH LAB")).select("workbook", "sheet").distinct()
+    return claim_sheets(sheets)
