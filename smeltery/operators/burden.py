@@ -53,21 +53,25 @@ def hopper_pairs(codes: Column) -> Column:
                       lambda c, w: F.struct(c.alias("code"), (F.coalesce(w, F.lit(0.0)) / 1000.0).alias("tonnes")))
 
 
-def _adder(name: str):
-    def add(acc, p):
-        return acc + F.when(p["col"] == name, p["tonnes"]).otherwise(F.lit(0.0))
-    return add
-
-
 def with_burden(df: DataFrame, codes: str = "codes") -> DataFrame:
     """Add the 26 burden columns (tonnes, 0 when nothing maps) to charges
-    carrying their snapshot's cleaned ``codes`` array."""
-    pairs = F.transform(hopper_pairs(F.col(codes)),
-                        lambda p: F.struct(column_for_code(p["code"]).alias("col"), p["tonnes"].alias("tonnes")))
-    df = df.withColumn("__pairs", pairs)
-    sums = [F.coalesce(F.aggregate("__pairs", F.lit(0.0), _adder(name)), F.lit(0.0)).alias(name)
-            for name in BURDEN_COLUMNS]
-    return df.select("*", *sums).drop("__pairs")
+    carrying their snapshot's cleaned ``codes`` array.
+
+    Each hopper's code is mapped to its column once, as a plain column; every
+    burden column is then a sum of 19 conditional terms - flat expressions
+    with no lambda, evaluated column-wise on the row."""
+    mapped = [f"__col_{i}" for i in range(1, HOPPERS + 1)]
+    out = df.select("*", *[column_for_code(F.get(F.col(codes), i - 1)).alias(mapped[i - 1])
+                           for i in range(1, HOPPERS + 1)])
+    tonnes = [F.coalesce(F.col(w), F.lit(0.0)) / 1000.0 for w in WEIGHT_COLUMNS]
+
+    def total(name):
+        terms = [F.when(F.col(m) == name, t).otherwise(F.lit(0.0)) for m, t in zip(mapped, tonnes)]
+        acc = terms[0]
+        for t in terms[1:]:
+            acc = acc + t
+        return acc.alias(name)
+    return out.select(*df.columns, *[total(n) for n in BURDEN_COLUMNS])
 
 
 def tonnes_by_code(df: DataFrame, codes: str = "codes") -> DataFrame:
