@@ -53,41 +53,36 @@ def hopper_pairs(codes: Column) -> Column:
                       lambda c, w: F.struct(c.alias("code"), (F.coalesce(w, F.lit(0.0)) / 1000.0).alias("tonnes")))
 
 
-def with_burden(df: DataFrame, codes: str = "codes") -> DataFrame:
+def with_burden(df: DataFrame, codes: str = "codes", keys: tuple[str, ...] = ("site", "charge_time")) -> DataFrame:
     """Add the 26 burden columns (tonnes, 0 when nothing maps) to charges
-    carrying their snapshot's cleaned ``codes`` array.
-
-    Each hopper's code is mapped to its column once, as a plain column; every
-    burden column is then a sum of 19 conditional terms - flat expressions
-    with no lambda, evaluated column-wise on the row."""
-    mapped = [f"__col_{i}" for i in range(1, HOPPERS + 1)]
-    out = df.select("*", *[column_for_code(F.get(F.col(codes), i - 1)).alias(mapped[i - 1])
-                           for i in range(1, HOPPERS + 1)])
-    tonnes = [F.coalesce(F.col(w), F.lit(0.0)) / 1000.0 for w in WEIGHT_COLUMNS]
-
-    def total(name):
-        terms = [F.when(F.col(m) == name, t).otherwise(F.lit(0.0)) for m, t in zip(mapped, tonnes)]
-        acc = terms[0]
-        for t in terms[1:]:
-            acc = acc + t
-        return acc.alias(name)
-    return out.select(*df.columns, *[total(n) for n in BURDEN_COLUMNS])
-
-
-def tonnes_by_code(df: DataFrame, codes: str = "codes") -> DataFrame:
-    """Long form: one row per charge and distinct code with its tonnes, kept
-    when some hopper holding the code has a non-zero weight."""
-    pairs = hopper_pairs(F.col(codes))
-    per_code = F.transform(
-        F.array_distinct(F.filter(F.col(codes), lambda c: c.isNotNull())),
-        lambda code: F.struct(
-            code.alias("code"),
-            F.aggregate(pairs, F.lit(0.0),
-                        lambda acc, p: acc + F.when(p["code"] == code, p["tonnes"]).otherwise(F.lit(0.0))
-                        ).alias("tonnes"),
-            F.exists(pairs, lambda p: (p["code"] == code) & (p["tonnes"] != 0)).alias("nonzero")))
-    return (df.withColumn("__c", F.explode(per_code))
-              .filter(F.col("__c.nonzero"))
-              .withColumn("code", F.col("__c.code"))
-              .withColumn("tonnes", F.col("__c.tonnes"))
-              .drop("__c"))
+    carrying their snapshot's cleaned ``codes`` array; ``keys`` identify a
+    charge (one row per key).
+
+    The (column, tonnes) pairs of each charge are exploded and summed per
+    charge and column in one aggregation; the charge's other columns are
+    carried with ``first`` (exact, as they are constant per key). Charges
+    arrive hash-partitioned and sorted by their keys from keeping the last
+    line per charge, so this adds neither a shuffle nor a sort, and every
+    expression stays small enough for generated code."""
+    pairs = F.filter(F.transform(hopper_pairs(F.col(codes)),
+                                 lambda p: F.struct(column_for_code(p["code"]).alias("col"), p["tonnes"].alias("t"))),
+                     lambda p: p["col"].isNotNull())
+    carried = [c for c in df.columns if c not in keys]
+    long = df.select("*", F.explode_outer(pairs).alias("__p"))
+    sums = [F.coalesce(F.sum(F.when(F.col("__p.col") == n, F.col("__p.t"))), F.lit(0.0)).alias(n)
+            for n in BURDEN_COLUMNS]
+    out = long.groupBy(*keys).agg(*[F.first(c).alias(c) for c in carried], *sums)
+    return out.select(*df.columns, *BURDEN_COLUMNS)
+
+
+def tonnes_by_code(df: DataFrame, codes: str = "codes", keys: tuple[str, ...] = ("site", "charge_time")) -> DataFrame:
+    """Long form: one row per charge (``keys``) and code with its tonnes,
+    kept when some hopper holding the code has a non-zero weight.
+
+    Grouping by (keys, code) is satisfied by the charges' existing hash
+    partitioning on ``keys``, so no shuffle is added."""
+    pairs = F.filter(hopper_pairs(F.col(codes)), lambda p: p["code"].isNotNull())
+    long = df.select(*keys, F.explode(pairs).alias("__p"))
+    return (long.groupBy(*keys, F.col("__p.code").alias("code"))
+            .agg(F.sum("__p.tonnes").alias("tonnes"), F.bool_or(F.col("__p.tonnes") != 0).alias("__nz"))
+            .filter("__nz").drop("__nz"))

@@ -51,15 +51,19 @@ def latest_charges(charge_rows: DataFrame) -> DataFrame:
                      ["site", "charge_time"], ["row_id"])
 
 
-def with_snapshot(charges: DataFrame, history: DataFrame) -> DataFrame:
-    """Attach ``snapshot_id`` and ``codes`` of the snapshot in force."""
-    return asof_join(charges, "charge_time", snapshot_days(history, charges), "site", "valid_from",
-                     ["snapshot_id", "codes"])
+def with_snapshot(charges: DataFrame, history: DataFrame, horizon_rows: DataFrame | None = None) -> DataFrame:
+    """Attach ``snapshot_id`` and ``codes`` of the snapshot in force.
+
+    ``horizon_rows`` (default ``charges``) bound the open last interval of
+    each site by its last charge day; passing the raw rows keeps that small
+    aggregate off the deduplicated branch."""
+    days = snapshot_days(history, charges if horizon_rows is None else horizon_rows)
+    return asof_join(charges, "charge_time", days, "site", "valid_from", ["snapshot_id", "codes"])
 
 
 def burden_rows(charge_rows: DataFrame, history: DataFrame) -> DataFrame:
     """Deduplicated charges with the 26 burden columns, before sink rules."""
-    return with_burden(with_snapshot(latest_charges(charge_rows), history))
+    return with_burden(with_snapshot(latest_charges(charge_rows), history, charge_rows))
 
 
 def burden_table(rows: DataFrame) -> DataFrame:
@@ -119,14 +123,14 @@ def charge_burden_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def charge_material_tonnage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tonnes per charge and material code, codes not renamed."""
     charges, history = _tables(spark, base_dir)
-    rows = with_snapshot(latest_charges(charges), history)
+    rows = with_snapshot(latest_charges(charges), history, charges)
     return tonnes_by_code(rows).select("site", "charge_time", "code", "tonnes")
 
 
 def unmapped_charge_materials(spark: SparkSession, base_dir: str) -> DataFrame:
     """Codes that carried weight but feed no burden column."""
     charges, history = _tables(spark, base_dir)
-    return unmapped_codes(with_snapshot(latest_charges(charges), history))
+    return unmapped_codes(with_snapshot(latest_charges(charges), history, charges))
 
 
 def daily_burden_consumption(spark: SparkSession, base_dir: str) -> DataFrame:
