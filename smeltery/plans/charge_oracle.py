@@ -84,3 +84,73 @@ SELECT DISTINCT code FROM (SELECT unnest(codes) AS code FROM ({SNAPSHOT_CODES_SQ
 WHERE code IS NOT NULL AND code NOT IN (
   SELECT lower({_TRIM.format(x='material_code')}) FROM materials WHERE material_code IS NOT NULL)
 """
+
+_WEIGHTS = "list_value(" + ", ".join(f"hopper_{i}_act" for i in range(1, 20)) + ")"
+
+_JOINED_SQL = f"""
+WITH c AS ({LATEST_CHARGES_SQL}), s AS ({SNAPSHOT_CODES_SQL})
+SELECT c.site, c.charge_time, {_WEIGHTS} AS weights,
+  (SELECT s.codes FROM s WHERE s.site = c.site AND s.valid_from <= c.charge_time
+   ORDER BY s.valid_from DESC, s.snapshot_id DESC LIMIT 1) AS codes
+FROM c
+"""
+
+_PER_CODE_SQL = f"""
+SELECT site, charge_time, code, sum(t) AS tonnes
+FROM (SELECT site, charge_time, codes[i] AS code, coalesce(weights[i], 0) / 1000.0 AS t
+      FROM ({_JOINED_SQL}), range(1, 20) r(i))
+WHERE code IS NOT NULL
+GROUP BY site, charge_time, code HAVING bool_or(t <> 0)
+"""
+
+CHARGE_MATERIAL_TONNAGE_SQL = _PER_CODE_SQL
+
+_COLUMN_OF = "CASE " + " ".join(f"WHEN code = '{k}' THEN '{v}'" for k, v in COLUMN_OVERRIDES.items()) \
+    + " ELSE code || '_mt' END"
+
+UNMAPPED_CHARGE_MATERIALS_SQL = f"""
+SELECT site, code, count(*) AS charges, sum(tonnes) AS tonnes
+FROM ({_PER_CODE_SQL})
+WHERE ({_COLUMN_OF}) NOT IN ({", ".join(f"'{n}'" for n in BURDEN_COLUMNS)})
+GROUP BY site, code
+"""
+
+HOPPER_SNAPSHOT_INTERVALS_SQL = f"""
+SELECT snapshot_id, site, valid_from,
+  lead(valid_from) OVER (PARTITION BY site ORDER BY valid_from, snapshot_id) AS valid_to, codes
+FROM ({SNAPSHOT_CODES_SQL})
+"""
+
+SNAPSHOTS_FOR_DAY_SQL = """
+WITH d AS (SELECT DISTINCT site, CAST(charge_time AS DATE) AS day FROM charge_rows WHERE charge_time IS NOT NULL)
+SELECT d.site, d.day, h.snapshot_id, h.valid_from FROM d JOIN hopper_history h
+  ON h.site = d.site AND h.valid_from >= d.day AND h.valid_from < d.day + INTERVAL 1 DAY
+UNION ALL
+SELECT d.site, d.day, (SELECT h.snapshot_id FROM hopper_history h WHERE h.site = d.site AND h.valid_from < d.day
+                       ORDER BY h.valid_from DESC, h.snapshot_id DESC LIMIT 1) AS snapshot_id,
+  (SELECT h.valid_from FROM hopper_history h WHERE h.site = d.site AND h.valid_from < d.day
+   ORDER BY h.valid_from DESC, h.snapshot_id DESC LIMIT 1) AS valid_from
+FROM d WHERE EXISTS (SELECT 1 FROM hopper_history h WHERE h.site = d.site AND h.valid_from < d.day)
+"""
+
+_MASTER = f"""
+SELECT lower({_TRIM.format(x='material_code')}) AS k, coalesce(is_active, true) AS active,
+  {_TRIM.format(x='material_name')} AS name
+FROM materials WHERE material_code IS NOT NULL
+"""
+
+MATERIAL_NAME_LOOKUP_SQL = f"""
+WITH codes AS (SELECT snapshot_id, i AS hopper, codes[i] AS code FROM ({SNAPSHOT_CODES_SQL}), range(1, 20) r(i))
+SELECT snapshot_id, hopper, code,
+  coalesce((SELECT min(name) FROM ({_MASTER}) m WHERE m.k = code AND m.active), code) AS material_name
+FROM codes WHERE code IS NOT NULL
+"""
+
+KNOWN_MATERIAL_FILTER_SQL = f"""
+WITH used AS (SELECT site, codes[i] AS code, snapshot_id FROM ({SNAPSHOT_CODES_SQL}), range(1, 20) r(i))
+SELECT site, code,
+  CASE WHEN EXISTS (SELECT 1 FROM ({_MASTER}) m WHERE m.k = code AND m.active) THEN 'active'
+       WHEN EXISTS (SELECT 1 FROM ({_MASTER}) m WHERE m.k = code) THEN 'inactive' ELSE 'unknown' END AS status,
+  count(DISTINCT snapshot_id) AS snapshots
+FROM used WHERE code IS NOT NULL GROUP BY site, code
+"""

@@ -77,6 +77,12 @@ def test_against_reference_sql(spark, data_dir):
         "duplicate_charge_lines": charge_oracle.DUPLICATE_CHARGE_LINES_SQL,
         "active_materials": charge_oracle.ACTIVE_MATERIALS_SQL,
         "unknown_codes": charge_oracle.UNKNOWN_CODES_SQL,
+        "charge_material_tonnage": charge_oracle.CHARGE_MATERIAL_TONNAGE_SQL,
+        "unmapped_charge_materials": charge_oracle.UNMAPPED_CHARGE_MATERIALS_SQL,
+        "hopper_snapshot_intervals": charge_oracle.HOPPER_SNAPSHOT_INTERVALS_SQL,
+        "snapshots_for_day": charge_oracle.SNAPSHOTS_FOR_DAY_SQL,
+        "material_name_lookup": charge_oracle.MATERIAL_NAME_LOOKUP_SQL,
+        "known_material_filter": charge_oracle.KNOWN_MATERIAL_FILTER_SQL,
     }
     for name, sql in cases.items():
         assert_same(getattr(charge, name)(spark, data_dir), data_dir, sql)
