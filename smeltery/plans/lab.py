@@ -144,10 +144,13 @@ def sieve_size_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- shift chemistry -----------------------------------------------------------
 
-def chemistry_cells(lab: DataFrame) -> DataFrame:
+def chemistry_cells(lab: DataFrame, drop_markers: bool = False) -> DataFrame:
     """Current cells of the shift chemistry sheets with material, date,
-    shift and strict value."""
+    shift and strict value; optionally without marker rows (checked over
+    all cells of a row before rows lacking a date or shift are dropped)."""
     cells = current_cells(sheet_mapped(lab, CHEMISTRY_SHEETS, "material_code"))
+    if drop_markers:
+        cells = without_marker_rows(cells, SHEET_ROW)
     d = F.coalesce(F.to_date("date_cell"), parse_day_first("date_text", ["dd-MM-yyyy"]))
     return (cells.withColumn("date", d).withColumn("shift", shift_letter("shift_text"))
             .filter(F.col("date").isNotNull() & F.col("shift").isNotNull())
@@ -204,7 +207,7 @@ def shift_outer_join(spark: SparkSession, base_dir: str) -> DataFrame:
 def chemistry_rows(lab: DataFrame, active: DataFrame) -> DataFrame:
     """The chemistry table before sink rules: gated means per material,
     shift time and field, marker rows removed, active materials only."""
-    cells = without_marker_rows(chemistry_cells(lab), SHEET_ROW).withColumn("field", alnum_lower("header"))
+    cells = chemistry_cells(lab, drop_markers=True).withColumn("field", alnum_lower("header"))
     agg = cells.groupBy("site", "material_code", "date", "shift", "field").agg(*gated_mean())
     out = agg.select("site", "material_code", plant_to_utc(shift_time("date", "shift")).alias("date_time"),
                      "field", "value")

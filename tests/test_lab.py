@@ -11,3 +11,12 @@ def test_clean_lab_values_against_reference_sql(spark, data_dir):
 def test_clean_lab_values_on_odd_rows(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(lab.clean_lab_values(spark, odd), odd, lab_oracle.CLEAN_LAB_VALUES_SQL)
+
+
+CASES = ["shift_average", "rm_chemistry_load", "drop_marker_rows", "forward_fill_dates", "shift_timestamps",
+         "strict_clock_times"]
+
+
+def test_lab_jobs_against_reference_sql(spark, data_dir):
+    for name in CASES:
+        assert_same(getattr(lab, name)(spark, data_dir), data_dir, getattr(lab_oracle, f"{name.upper()}_SQL"))
