@@ -79,5 +79,8 @@ def cell_text(num, text) -> Column:
 
 
 def round_half_away(c, places: int) -> Column:
-    """Round half away from zero at the given decimal places."""
-    return F.round(col_(c), places)
+    """Round half away from zero at the given decimal places, on the scaled
+    binary value: ``round(x * 10^d) / 10^d``, as SQL engines and column
+    libraries round doubles (so 32.4085 at 3 places is 32.408)."""
+    scale = float(10 ** places)
+    return F.round(col_(c) * scale, 0) / scale
