@@ -84,3 +84,9 @@ def round_half_away(c, places: int) -> Column:
     libraries round doubles (so 32.4085 at 3 places is 32.408)."""
     scale = float(10 ** places)
     return F.round(col_(c) * scale, 0) / scale
+
+
+def exact_mean(c) -> Column:
+    """Mean of doubles computed in exact decimal arithmetic, so the result
+    (and any rounding of it) does not depend on row or partition order."""
+    return F.avg(col_(c).cast("decimal(38,12)")).cast("double")

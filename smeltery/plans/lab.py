@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.calendar import (parse_day_first, plant_to_utc, shift_letter, shift_time,
                                          sheet_date, strict_clock_seconds, month_start)
-from smeltery.functions.text import (alnum_lower, alnum_upper, cell_text, fold, lab_number, round_half_away,
+from smeltery.functions.text import (alnum_lower, alnum_upper, cell_text, exact_mean, fold, lab_number, round_half_away,
                                      strict_number, trim_all)
 from smeltery.operators.cells import (CONTEXT_TEXTS, REVISION_ROW, SHEET_ROW, by_sheet_row, carried_dates,
                                       current_cells, is_marker, raw_date, sheet_mapped, without_marker_rows)
@@ -162,7 +162,7 @@ def gated_mean(value: str = "value") -> list:
     half the rows are numeric."""
     n_rows = F.count(F.lit(1))
     n_num = F.count(value)
-    mean = F.avg(F.when(F.col(value) != 0, F.col(value)))
+    mean = exact_mean(F.when(F.col(value) != 0, F.col(value)))
     return [n_rows.alias("n_rows"), n_num.alias("n_numeric"),
             F.when(n_num * 2 >= n_rows, mean).alias("value")]
 
@@ -185,8 +185,9 @@ def online_offline_split(spark: SparkSession, base_dir: str) -> DataFrame:
     side = F.when(tag.contains("ONLINE") | tag.contains("EML"), F.lit("ON")).otherwise(F.lit("OFF"))
     n_rows = F.count(F.lit(1))
     n_num = F.count("value")
-    mean = round_half_away(F.avg(F.when(F.col("value") != 0, F.col("value"))), 3)
-    texts = F.array_join(F.array_sort(F.collect_set(cell_text("value_num", "value_text"))), " | ")
+    mean = round_half_away(exact_mean(F.when(F.col("value") != 0, F.col("value"))), 3)
+    distinct = F.array_sort(F.collect_set(cell_text("value_num", "value_text")))
+    texts = F.when(F.size(distinct) > 0, F.array_join(distinct, " | "))
     enough = n_num * 5 >= n_rows * 4
     return (cells.withColumn("side", side)
             .groupBy("site", "sheet", "date", "shift", "header", "side")
@@ -277,7 +278,7 @@ def fines_analysis_load(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = (per_row.filter(F.col("date").isNotNull() & F.col("shift").isNotNull())
             .withColumn("__any", F.max(F.col("v").isNotNull()).over(w)).filter("__any"))
     agg = (kept.groupBy("site", "material_code", "date", "shift", "size_class")
-           .agg(F.avg(round_half_away("v", 3)).alias("value")))
+           .agg(exact_mean(round_half_away("v", 3)).alias("value")))
     out = agg.select("site", "material_code", plant_to_utc(shift_time("date", "shift")).alias("date_time"),
                      "size_class", "value")
     return null_non_positive(only_active(out, _active_codes(spark, base_dir)), ["value"])
@@ -329,7 +330,7 @@ def check_unique_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_mean(rows: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
     """Null-skipping mean per key and field, zeros included, 4 places."""
-    return rows.groupBy(*keys).agg(*[round_half_away(F.avg(f), 4).alias(f) for f in fields])
+    return rows.groupBy(*keys).agg(*[round_half_away(exact_mean(f), 4).alias(f) for f in fields])
 
 
 def side_by_side_records(cells: DataFrame, block: F.Column, fields: dict[str, str]) -> DataFrame:

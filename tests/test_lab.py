@@ -15,9 +15,15 @@ def test_clean_lab_values_on_odd_rows(spark):
 
 CASES = ["shift_average", "rm_chemistry_load", "drop_marker_rows", "forward_fill_dates", "shift_timestamps",
          "strict_clock_times", "sieve_size_classes", "fines_analysis_load", "dust_basic_load", "dust_chemical_load",
-         "ash_analysis_load", "material_strength_load"]
+         "ash_analysis_load", "material_strength_load", "online_offline_split", "plant_filter"]
 
 
 def test_lab_jobs_against_reference_sql(spark, data_dir):
     for name in CASES:
         assert_same(getattr(lab, name)(spark, data_dir), data_dir, getattr(lab_oracle, f"{name.upper()}_SQL"))
+
+
+def test_sinter_against_reference_sql(spark, data_dir):
+    from smeltery.plans import sinter, sinter_oracle
+    assert_same(sinter.sinter_chemistry_feed(spark, data_dir), data_dir, sinter_oracle.SINTER_CHEMISTRY_FEED_SQL)
+    assert_same(sinter.half_shift_anchors(spark, data_dir), data_dir, sinter_oracle.HALF_SHIFT_ANCHORS_SQL)
