@@ -166,7 +166,7 @@ def _hot_metal_rows(cells: DataFrame) -> DataFrame:
     dt = F.when(mins.isNull(), d.cast("timestamp_ntz")).otherwise(
         F.timestamp_add("MINUTE", mins - 16, d.cast("timestamp_ntz")))
     return pos.filter(F.col("has_cast")).withColumn("date", d).filter(F.col("date").isNotNull()) \
-        .withColumn("date_time", dt)
+        .withColumn("date_time", dt.cast("timestamp_ntz"))
 
 
 def cell_text_short() -> F.Column:
@@ -237,7 +237,7 @@ def daily_production_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tonnage per site, day and reported metric from monthly cross-tabs."""
     cells = _cells(spark, base_dir, PRODUCTION)
     days = (cells.filter((F.col("row") == 5) & (F.col("col") >= 8) & (F.col("kind") == "datetime"))
-            .select(*SHEET_REV, "col", F.to_date("ts").alias("date")))
+            .select(*SHEET_REV, "col", F.to_date("ts").alias("date")).filter(F.col("date").isNotNull()))
     labels = _production_labels(cells).filter(F.col("norm") != "")
     metrics = labels.groupBy(*SHEET_REV, "norm").agg(F.min("row").alias("row")).withColumnRenamed("norm", "metric")
     vals = cells.filter((F.col("row") >= 6) & (F.col("col") >= 8)) \
