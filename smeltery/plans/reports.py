@@ -162,11 +162,11 @@ def _hot_metal_rows(cells: DataFrame) -> DataFrame:
         F.max(F.when(F.col("col") == 2, F.col("text"))).alias("date_text"),
         F.max(F.when(F.col("col") == 5, cell_text_short())).alias("clock_text"))
     d = F.coalesce(F.to_date("date_ts"), parse_day_first("date_text"))
-    mins = received_clock_minutes("clock_text")
-    dt = F.when(mins.isNull(), d.cast("timestamp_ntz")).otherwise(
-        F.timestamp_add("MINUTE", mins - 16, d.cast("timestamp_ntz")))
-    return pos.filter(F.col("has_cast")).withColumn("date", d).filter(F.col("date").isNotNull()) \
-        .withColumn("date_time", dt.cast("timestamp_ntz"))
+    parsed = (pos.filter(F.col("has_cast")).withColumn("date", d).filter(F.col("date").isNotNull())
+              .withColumn("__mins", received_clock_minutes("clock_text")))
+    day = F.col("date").cast("timestamp_ntz")
+    dt = F.when(F.col("__mins").isNull(), day).otherwise(F.timestamp_add("MINUTE", F.col("__mins") - 16, day))
+    return parsed.withColumn("date_time", dt.cast("timestamp_ntz")).drop("__mins")
 
 
 def cell_text_short() -> F.Column:
