@@ -173,3 +173,51 @@ CROSSTAB_LOOKUP_SQL = _YARD
 STOCK_RETRACTIONS_SQL = f"""
 SELECT DISTINCT site, 'sinter_3' AS material_code, CAST(date AS TIMESTAMP) AS date_time FROM ({_YARD}) WHERE retract
 """
+
+_HM = "SELECT * FROM sheet_cells WHERE contains(workbook, 'HOT METAL AND SLAG')"
+
+FIXED_HEADER_TABLE_SQL = f"""
+WITH c AS ({_HM}),
+h AS (SELECT {REV}, col, upper({_trim('text')}) AS header FROM c WHERE row = 4 AND col BETWEEN 1 AND 26)
+SELECT c.workbook, c.workbook_mtime, c.sheet, c.row, c.col, h.header, c.kind, c.text, c.num, c.ts
+FROM c JOIN h USING (site, workbook, workbook_mtime, sheet, col)
+WHERE c.row > 4 AND h.header IS NOT NULL AND h.header <> ''
+"""
+
+TWO_ROW_HEADER_SQL = f"""
+WITH c AS ({_HM}),
+l AS (SELECT {REV}, col, {_trim('text')} AS label FROM c WHERE row = 4),
+s AS (SELECT {REV}, col, {_trim('text')} AS spec FROM c WHERE row = 5),
+j AS (SELECT * FROM l FULL JOIN s USING (site, workbook, workbook_mtime, sheet, col))
+SELECT workbook, workbook_mtime, sheet, col,
+  CASE WHEN label IS NULL OR label = '' THEN 'COL_' || CAST(col AS VARCHAR)
+       WHEN spec IS NULL OR spec = '' OR upper(label) IN ('H.M.T.', '%SI', '%P', 'BASICITY') THEN label
+       ELSE label || ' | ' || spec END AS header_key,
+  CASE WHEN upper(label) = '%S' THEN CASE WHEN spec IS NULL OR spec = '' THEN 'slag' ELSE 'metal' END END AS sulphur
+FROM j
+"""
+
+POSITIONAL_COLUMNS_SQL = rf"""
+WITH c AS ({_HM}),
+e(col, expected) AS (VALUES (1, 'SAMPLE ID'), (2, 'DATE'), (3, 'CAST NO'), (4, 'H.M.T.'), (5, 'RECD TIME'),
+                            (6, 'REPO TIME')),
+o AS (SELECT {REV}, col, nullif(upper(regexp_replace({_trim('text')}, '\s+', ' ', 'g')), '') AS observed
+      FROM c WHERE row = 4)
+SELECT r.workbook, r.workbook_mtime, r.sheet, e.col, e.expected, o.observed, coalesce(o.observed = e.expected, false) AS ok
+FROM (SELECT DISTINCT {REV} FROM c) r CROSS JOIN e
+LEFT JOIN o ON o.site = r.site AND o.workbook = r.workbook AND o.workbook_mtime = r.workbook_mtime
+  AND o.sheet = r.sheet AND o.col = e.col
+"""
+
+DETECT_HEADER_BY_SCORE_SQL = f"""
+WITH c AS ({_HM}),
+f AS (SELECT {REV}, row, CASE upper({_trim('text')}) WHEN 'SAMPLE ID' THEN 'sample_id' WHEN 'DATE' THEN 'date'
+        WHEN 'CAST NO' THEN 'cast' WHEN 'H.M.T.' THEN 'temperature' WHEN 'RECD TIME' THEN 'received'
+        WHEN 'REPO TIME' THEN 'reported' END AS field FROM c WHERE row <= 15),
+r AS (SELECT {REV}, row, count(DISTINCT field) AS n, bool_or(field = 'date') AS has_date,
+        bool_or(field = 'cast') AS has_cast FROM f WHERE field IS NOT NULL GROUP BY {REV}, row),
+b AS (SELECT {REV}, arg_max(row, (n, -row)) AS header_row, max(n) AS n_fields FROM r
+      WHERE has_date AND has_cast GROUP BY {REV})
+SELECT s.workbook, s.workbook_mtime, s.sheet, b.header_row, CAST(b.n_fields AS INT) AS n_fields
+FROM (SELECT DISTINCT {REV} FROM c) s LEFT JOIN b USING (site, workbook, workbook_mtime, sheet)
+"""

@@ -6,7 +6,8 @@ from smeltery.plans import reports, reports_oracle
 from tests.compare import assert_same
 
 CASES = ["daily_production_load", "received_time_offset", "hot_metal_analysis_load", "detect_header_by_labels",
-         "section_until_marker", "sheet_timestamp", "crosstab_lookup", "stock_retractions"]
+         "section_until_marker", "sheet_timestamp", "crosstab_lookup", "stock_retractions", "fixed_header_table",
+         "two_row_header", "positional_columns", "detect_header_by_score"]
 
 
 @pytest.mark.parametrize("name", CASES)
