@@ -221,3 +221,93 @@ b AS (SELECT {REV}, arg_max(row, (n, -row)) AS header_row, max(n) AS n_fields FR
 SELECT s.workbook, s.workbook_mtime, s.sheet, b.header_row, CAST(b.n_fields AS INT) AS n_fields
 FROM (SELECT DISTINCT {REV} FROM c) s LEFT JOIN b USING (site, workbook, workbook_mtime, sheet)
 """
+
+from smeltery.plans.reports import EXACT_ALIASES, KEYWORD_RULES  # noqa: E402
+
+_RULES = " UNION ALL ".join(
+    f"SELECT {i} AS priority, [{', '.join(repr(p) for p in ph)}] AS phrases, '{k}' AS report_key, "
+    + (f"'{c}'" if c else "NULL") + " AS db_code" for i, (ph, k, c) in enumerate(KEYWORD_RULES))
+_EXACT = " UNION ALL ".join(f"SELECT '{n}' AS norm, '{k}' AS x_key, '{c}' AS x_code"
+                            for n, (k, c) in EXACT_ALIASES.items())
+_NORM = r"trim(regexp_replace(lower(label), '[^a-z0-9]+', ' ', 'g'))"
+
+_ALIASES = f"""
+SELECT l.label, coalesce(x.x_key, r.report_key) AS report_key,
+  CASE WHEN x.x_key IS NOT NULL THEN x.x_code ELSE r.db_code END AS db_code
+FROM (SELECT DISTINCT label, {_NORM} AS norm FROM sec) l
+LEFT JOIN ({_EXACT}) x USING (norm)
+LEFT JOIN (SELECT label, arg_min(report_key, priority) AS report_key, arg_min(db_code, priority) AS db_code
+           FROM (SELECT DISTINCT label, {_NORM} AS norm FROM sec) l2, ({_RULES}) rules
+           WHERE len(list_filter(rules.phrases, lambda p: NOT contains(' ' || l2.norm || ' ', ' ' || p || ' '))) = 0
+           GROUP BY label) r USING (label)
+"""
+
+RESOLVE_MATERIAL_ALIAS_SQL = f"""
+WITH c AS (SELECT * FROM sheet_cells WHERE contains(workbook, 'BULK STOCK')),
+h AS (SELECT * FROM ({_HEADERS}) WHERE header_row IS NOT NULL),
+sec AS ({_SECTION})
+{_ALIASES}
+"""
+
+_CODES = """
+SELECT k.*, coalesce(m1.code, m2.code) AS material_code FROM keys k
+LEFT JOIN (SELECT lower(material_code) AS lk, min(material_code) AS code FROM materials
+           WHERE material_code IS NOT NULL GROUP BY 1) m1 ON m1.lk = lower(coalesce(k.db_code, k.report_key))
+LEFT JOIN (SELECT lower(material_code) AS lk, min(material_code) AS code FROM materials
+           WHERE material_code IS NOT NULL GROUP BY 1) m2
+  ON m2.lk = regexp_replace(lower(coalesce(k.db_code, k.report_key)), '_mt$', '')
+"""
+
+RESOLVE_MATERIAL_CODE_SQL = f"""
+WITH c AS (SELECT * FROM sheet_cells WHERE contains(workbook, 'BULK STOCK')),
+h AS (SELECT * FROM ({_HEADERS}) WHERE header_row IS NOT NULL),
+sec AS ({_SECTION}),
+a AS ({_ALIASES}),
+keys AS (SELECT DISTINCT report_key, db_code FROM a WHERE report_key IS NOT NULL)
+SELECT report_key, db_code, material_code FROM ({_CODES})
+"""
+
+_TIMES = rf"""
+SELECT r.site, r.workbook, r.workbook_mtime, r.sheet,
+  coalesce(f.cell_time, CASE WHEN regexp_full_match(r.nm, '\d{{2}}\.\d{{2}}') AND r.yy <> ''
+    THEN CAST(make_date(2000 + CAST(r.yy AS INT), CAST(substr(r.nm, 4, 2) AS INT), CAST(substr(r.nm, 1, 2) AS INT))
+         AS TIMESTAMP) END) AS report_time
+FROM (SELECT DISTINCT {REV}, {_trim('sheet')} AS nm,
+        regexp_extract(workbook, '([A-Za-z]{{3}})''(\d{{2}})', 2) AS yy FROM c) r
+LEFT JOIN (SELECT {REV}, arg_min(ts, (row, col)) AS cell_time FROM c
+           WHERE row <= 8 AND kind = 'datetime' AND year(ts) BETWEEN 2000 AND 2100 GROUP BY {REV}) f
+  USING (site, workbook, workbook_mtime, sheet)
+"""
+
+STOCK_PIVOT_SQL = f"""
+WITH c AS (SELECT * FROM sheet_cells WHERE contains(workbook, 'BULK STOCK')),
+h AS (SELECT * FROM ({_HEADERS}) WHERE header_row IS NOT NULL),
+sec AS (SELECT * FROM ({_SECTION}) WHERE stock_num IS NOT NULL),
+a AS (SELECT * FROM ({_ALIASES}) WHERE report_key IS NOT NULL),
+t AS ({_TIMES}),
+per AS (SELECT sec.site, t.report_time, a.report_key, sum(sec.stock_num) AS s
+        FROM sec JOIN a USING (label) JOIN t USING (site, workbook, workbook_mtime, sheet)
+        GROUP BY sec.site, t.report_time, a.report_key)
+SELECT site, report_time, map_from_entries(list({{'k': report_key, 'v': s}})) AS stocks FROM per
+GROUP BY site, report_time
+"""
+
+MATERIAL_STOCK_LOAD_SQL = f"""
+WITH c AS (SELECT * EXCLUDE (latest) FROM (
+             SELECT *, max(workbook_mtime) OVER (PARTITION BY site, workbook, sheet) AS latest
+             FROM sheet_cells WHERE contains(workbook, 'BULK STOCK')) WHERE workbook_mtime = latest),
+h AS (SELECT * FROM ({_HEADERS}) WHERE header_row IS NOT NULL),
+sec AS (SELECT * FROM ({_SECTION}) WHERE stock_num IS NOT NULL),
+a AS ({_ALIASES}),
+keys AS (SELECT DISTINCT report_key, db_code FROM a WHERE report_key IS NOT NULL),
+codes AS ({_CODES}),
+lab AS (SELECT a.label, codes.material_code FROM a JOIN codes USING (report_key, db_code)
+        WHERE codes.material_code IS NOT NULL),
+t AS ({_TIMES}),
+bulk AS (SELECT sec.site, lab.material_code, t.report_time AS date_time, sum(sec.stock_num) AS stock_mt
+         FROM sec JOIN lab USING (label) JOIN t USING (site, workbook, workbook_mtime, sheet)
+         GROUP BY sec.site, lab.material_code, t.report_time)
+SELECT site, material_code, date_time, CASE WHEN stock_mt > 0 THEN stock_mt END AS stock_mt FROM bulk
+UNION ALL
+SELECT site, 'sinter_3', CAST(date AS TIMESTAMP), stock_mt FROM ({_YARD}) WHERE NOT retract
+"""

@@ -42,6 +42,8 @@ def _norm(v):
     if isinstance(v, dt.date):
         return pd.Timestamp(v).isoformat()
     if isinstance(v, dict):
+        if set(v) == {"key", "value"} and isinstance(v["key"], (list, np.ndarray)):
+            v = dict(zip(list(v["key"]), list(v["value"])))
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, np.ndarray):
         v = v.tolist()
