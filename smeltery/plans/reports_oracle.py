@@ -311,3 +311,77 @@ SELECT site, material_code, date_time, CASE WHEN stock_mt > 0 THEN stock_mt END
 UNION ALL
 SELECT site, 'sinter_3', CAST(date AS TIMESTAMP), stock_mt FROM ({_YARD}) WHERE NOT retract
 """
+
+from smeltery.plans.reports import METRIC_ALIASES, METRIC_NAMES  # noqa: E402
+
+_PROD = "SELECT * FROM sheet_cells WHERE contains(workbook, 'DAILY PRODUCTION')"
+_PLABELS = f"SELECT {REV}, row, col, {_KEY} AS norm FROM c WHERE col BETWEEN 1 AND 7 AND row >= 6 AND text IS NOT NULL"
+_ALIAS_ROWS = " UNION ALL ".join(f"SELECT '{m}' AS metric, '{a}' AS norm, {i} AS alias_rank"
+                                 for m, al in METRIC_ALIASES.items() for i, a in enumerate(al, start=1))
+
+ALIAS_ROW_LOOKUP_SQL = f"""
+WITH c AS ({_PROD}), l AS ({_PLABELS})
+SELECT workbook, workbook_mtime, sheet, metric, arg_min(row, (alias_rank, row)) AS row,
+  CAST(min(alias_rank) AS INT) AS alias_rank
+FROM l JOIN ({_ALIAS_ROWS}) a USING (norm) GROUP BY site, workbook, workbook_mtime, sheet, metric
+"""
+
+_NAMES = " UNION ALL ".join(f"SELECT '{n}' AS name, {i} AS rank" for i, n in enumerate(METRIC_NAMES))
+
+TOKEN_OVERLAP_MATCH_SQL = f"""
+WITH c AS ({_PROD}),
+l AS (SELECT *, list_filter(string_split(norm, ' '), lambda t: t <> '') AS tokens FROM ({_PLABELS})),
+p AS (SELECT l.*, n.name, n.rank, norm = n.name AS eq,
+        len(list_distinct(list_intersect(list_distinct(tokens), string_split(n.name, ' ')))) AS shared
+      FROM l, ({_NAMES}) n),
+b AS (SELECT *, row_number() OVER (PARTITION BY site, workbook, workbook_mtime, sheet, row, col
+                                   ORDER BY eq DESC, shared DESC, rank) AS rn FROM p)
+SELECT workbook, workbook_mtime, sheet, row, col, norm AS label,
+  CASE WHEN eq OR shared > 0 THEN name ELSE norm END AS metric,
+  CAST(CASE WHEN eq THEN len(tokens) WHEN shared > 0 THEN shared ELSE 0 END AS INT) AS score
+FROM b WHERE rn = 1
+"""
+
+_MON3 = ("CASE upper(substr(nm, 1, 3)) " + " ".join(
+    f"WHEN '{m}' THEN {i}" for i, m in enumerate(["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP",
+                                                   "OCT", "NOV", "DEC"], start=1)) + " END")
+
+SHEET_BY_PERIOD_SQL = rf"""
+WITH s0 AS (SELECT DISTINCT workbook, sheet, {_trim('sheet')} AS nm FROM sheet_cells
+            WHERE contains(workbook, 'DAILY PRODUCTION')),
+s AS (SELECT workbook, sheet, CASE WHEN regexp_full_match(nm, '[A-Za-z]{{3}}''\d{{2}}') AND ({_MON3}) IS NOT NULL
+        THEN make_date(2000 + CAST(substr(nm, 5, 2) AS INT), {_MON3}, 1) END AS month FROM s0),
+w AS (SELECT DISTINCT workbook, CAST(regexp_extract(workbook, '(\d{{2}})-(\d{{2}})', 1) AS INT) AS fy FROM s
+      WHERE regexp_matches(workbook, '\d{{2}}-\d{{2}}')),
+runs AS (SELECT workbook, CAST(unnest(range(greatest(make_date(2000 + fy, 4, 1), DATE '2025-04-01'),
+                                              least(make_date(2001 + fy, 3, 31), DATE '2026-06-30') + 1,
+                                              INTERVAL 1 DAY)) AS DATE) AS run_date FROM w),
+latest AS (SELECT workbook, arg_max(sheet, (month, sheet)) AS latest_sheet FROM s WHERE month IS NOT NULL GROUP BY 1),
+exact AS (SELECT r.workbook, r.run_date, min(s.sheet) AS exact_sheet FROM runs r JOIN s
+            ON s.workbook = r.workbook AND s.month = date_trunc('month', r.run_date) GROUP BY ALL)
+SELECT r.workbook, r.run_date, coalesce(e.exact_sheet, l.latest_sheet) AS sheet, e.exact_sheet IS NULL AS fallback
+FROM runs r JOIN latest l USING (workbook) LEFT JOIN exact e USING (workbook, run_date)
+"""
+
+ELASTIC_TABLE_SQL = f"""
+WITH c AS ({_HM}),
+h AS (SELECT {REV}, col, {_trim('text')} AS name FROM c WHERE row = 4),
+w AS (SELECT {REV}, max(col) AS lc FROM h WHERE col BETWEEN 21 AND 40 AND (name IS NULL OR name <> '') GROUP BY {REV}),
+r AS (SELECT DISTINCT c.site, c.workbook, c.workbook_mtime, c.sheet, coalesce(w.lc, 20) AS last_col FROM c
+      LEFT JOIN w USING (site, workbook, workbook_mtime, sheet)),
+cols AS (SELECT r.*, unnest(range(1, last_col + 1)) AS col FROM r),
+n0 AS (SELECT cols.site, cols.workbook, cols.workbook_mtime, cols.sheet, cols.col,
+         CASE WHEN h.name IS NULL OR h.name = '' THEN 'UNNAMED_' || CAST(cols.col AS VARCHAR) ELSE upper(h.name) END
+           AS name
+       FROM cols LEFT JOIN h USING (site, workbook, workbook_mtime, sheet, col)),
+n AS (SELECT *, row_number() OVER (PARTITION BY site, workbook, workbook_mtime, sheet, name ORDER BY col) AS k FROM n0),
+body AS (SELECT DISTINCT c.site, c.workbook, c.workbook_mtime, c.sheet, c.row FROM c
+         JOIN r USING (site, workbook, workbook_mtime, sheet) WHERE c.row > 4 AND c.col <= r.last_col),
+g0 AS (SELECT *, CASE WHEN row - lag(row) OVER (PARTITION BY site, workbook, workbook_mtime, sheet ORDER BY row) - 1
+                          > 50 THEN 1 ELSE 0 END AS big FROM body),
+g AS (SELECT *, sum(big) OVER (PARTITION BY site, workbook, workbook_mtime, sheet ORDER BY row) AS cut FROM g0),
+lr AS (SELECT site, workbook, workbook_mtime, sheet, max(row) AS last_row FROM g WHERE cut = 0 GROUP BY ALL)
+SELECT n.workbook, n.workbook_mtime, n.sheet, n.col,
+  CASE WHEN k > 1 THEN name || '_' || CAST(k AS VARCHAR) ELSE name END AS name, lr.last_row
+FROM n LEFT JOIN lr USING (site, workbook, workbook_mtime, sheet)
+"""

@@ -16,7 +16,7 @@ def test_clean_lab_values_on_odd_rows(spark):
 CASES = ["shift_average", "rm_chemistry_load", "drop_marker_rows", "forward_fill_dates", "shift_timestamps",
          "strict_clock_times", "sieve_size_classes", "fines_analysis_load", "dust_basic_load", "dust_chemical_load",
          "ash_analysis_load", "material_strength_load", "online_offline_split", "plant_filter",
-         "check_unique_keys", "route_material_columns", "sheet_by_name"]
+         "check_unique_keys", "route_material_columns", "sheet_by_name", "shift_outer_join"]
 
 
 def test_lab_jobs_against_reference_sql(spark, data_dir):

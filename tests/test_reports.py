@@ -8,7 +8,8 @@ from tests.compare import assert_same
 CASES = ["daily_production_load", "received_time_offset", "hot_metal_analysis_load", "detect_header_by_labels",
          "section_until_marker", "sheet_timestamp", "crosstab_lookup", "stock_retractions", "fixed_header_table",
          "two_row_header", "positional_columns", "detect_header_by_score", "resolve_material_alias",
-         "resolve_material_code", "stock_pivot", "material_stock_load"]
+         "resolve_material_code", "stock_pivot", "material_stock_load", "alias_row_lookup", "token_overlap_match",
+         "sheet_by_period", "elastic_table"]
 
 
 @pytest.mark.parametrize("name", CASES)
