@@ -385,3 +385,31 @@ SELECT n.workbook, n.workbook_mtime, n.sheet, n.col,
   CASE WHEN k > 1 THEN name || '_' || CAST(k AS VARCHAR) ELSE name END AS name, lr.last_row
 FROM n LEFT JOIN lr USING (site, workbook, workbook_mtime, sheet)
 """
+
+from smeltery.plans.charge_oracle import DAILY_BURDEN_CONSUMPTION_SQL  # noqa: E402
+
+STOCK_CONSUMPTION_BALANCE_SQL = f"""
+WITH c AS (SELECT * EXCLUDE (latest) FROM (
+             SELECT *, max(workbook_mtime) OVER (PARTITION BY site, workbook, sheet) AS latest
+             FROM sheet_cells WHERE contains(workbook, 'BULK STOCK')) WHERE workbook_mtime = latest),
+h AS (SELECT * FROM ({_HEADERS}) WHERE header_row IS NOT NULL),
+sec AS (SELECT * FROM ({_SECTION}) WHERE stock_num IS NOT NULL),
+a AS ({_ALIASES}),
+keys AS (SELECT DISTINCT report_key, db_code FROM a WHERE report_key IS NOT NULL),
+codes AS ({_CODES}),
+lab AS (SELECT a.label, codes.material_code FROM a JOIN codes USING (report_key, db_code)
+        WHERE codes.material_code IS NOT NULL),
+t AS ({_TIMES}),
+bulk AS (SELECT sec.site, lab.material_code, t.report_time AS date_time, sum(sec.stock_num) AS stock_mt
+         FROM sec JOIN lab USING (label) JOIN t USING (site, workbook, workbook_mtime, sheet)
+         GROUP BY sec.site, lab.material_code, t.report_time),
+d AS (SELECT site, material_code, CAST(date_time AS DATE) AS date, arg_max(stock_mt, date_time) AS stock
+      FROM bulk GROUP BY ALL),
+p AS (SELECT *, lag(date) OVER w AS prev_date, lag(stock) OVER w AS prev FROM d
+      WINDOW w AS (PARTITION BY site, material_code ORDER BY date)),
+cons AS ({DAILY_BURDEN_CONSUMPTION_SQL})
+SELECT p.site, p.material_code, p.date, p.stock - p.prev AS stock_change, coalesce(cons.tonnes, 0) AS consumed,
+  p.stock - p.prev + coalesce(cons.tonnes, 0) AS gap
+FROM p LEFT JOIN cons ON cons.site = p.site AND cons.day = p.date AND cons.column_name = p.material_code || '_mt'
+WHERE p.prev_date = p.date - 1
+"""
