@@ -15,8 +15,8 @@ from smeltery.functions.calendar import (parse_day_first, plant_to_utc, shift_le
                                          sheet_date, strict_clock_seconds, month_start)
 from smeltery.functions.text import (alnum_lower, alnum_upper, cell_text, exact_mean, fold, lab_number, round_half_away,
                                      strict_number, trim_all)
-from smeltery.operators.cells import (CONTEXT_TEXTS, REVISION_ROW, SHEET_ROW, by_sheet_row, carried_dates,
-                                      current_cells, is_marker, raw_date, sheet_mapped, without_marker_rows)
+from smeltery.operators.cells import (REVISION_ROW, SHEET_ROW, by_sheet_row, carried_dates, current_cells,
+                                      raw_date, sheet_mapped, without_marker_rows)
 from smeltery.operators.joins import bounded_broadcast, master_keys
 from smeltery.operators.merge import null_negative, null_non_positive
 from smeltery.sources.tables import read_table

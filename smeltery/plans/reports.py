@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.calendar import (parse_day_first, plant_to_utc, received_clock_minutes)
 from smeltery.functions.text import collapse_space, label_key, number_from_text, shortest_decimal, trim_all
 from smeltery.operators.joins import bounded_broadcast
-from smeltery.operators.layout import (SHEET_REV, cell_number, cut_at_gap, header_by_labels, label_norm,
+from smeltery.operators.layout import (SHEET_REV, cell_number, cut_at_gap, header_by_labels,
                                        numbered_duplicates, row_cells, sheet_revisions)
 from smeltery.sources.tables import read_table
 

@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB dialect) for the report sheet jobs."""
 
+from smeltery.plans.charge_oracle import DAILY_BURDEN_CONSUMPTION_SQL
 from smeltery.plans.lab_oracle import _NUM, _day_first, _trim
-from smeltery.plans.reports import HOT_METAL_FIELDS, HOT_METAL_MEASURES
+from smeltery.plans.reports import (EXACT_ALIASES, HOT_METAL_FIELDS, HOT_METAL_MEASURES, KEYWORD_RULES,
+                                    METRIC_ALIASES, METRIC_NAMES)
 
 REV = "site, workbook, workbook_mtime, sheet"
 _NUMTXT = f"CASE WHEN regexp_full_match({_trim('text')}, {_NUM}) THEN CAST({_trim('text')} AS DOUBLE) END"
@@ -222,7 +224,6 @@ SELECT s.workbook, s.workbook_mtime, s.sheet, b.header_row, CAST(b.n_fields AS I
 FROM (SELECT DISTINCT {REV} FROM c) s LEFT JOIN b USING (site, workbook, workbook_mtime, sheet)
 """
 
-from smeltery.plans.reports import EXACT_ALIASES, KEYWORD_RULES  # noqa: E402
 
 _RULES = " UNION ALL ".join(
     f"SELECT {i} AS priority, [{', '.join(repr(p) for p in ph)}] AS phrases, '{k}' AS report_key, "
@@ -312,7 +313,6 @@ UNION ALL
 SELECT site, 'sinter_3', CAST(date AS TIMESTAMP), stock_mt FROM ({_YARD}) WHERE NOT retract
 """
 
-from smeltery.plans.reports import METRIC_ALIASES, METRIC_NAMES  # noqa: E402
 
 _PROD = "SELECT * FROM sheet_cells WHERE contains(workbook, 'DAILY PRODUCTION')"
 _PLABELS = f"SELECT {REV}, row, col, {_KEY} AS norm FROM c WHERE col BETWEEN 1 AND 7 AND row >= 6 AND text IS NOT NULL"
@@ -386,7 +386,6 @@ SELECT n.workbook, n.workbook_mtime, n.sheet, n.col,
 FROM n LEFT JOIN lr USING (site, workbook, workbook_mtime, sheet)
 """
 
-from smeltery.plans.charge_oracle import DAILY_BURDEN_CONSUMPTION_SQL  # noqa: E402
 
 STOCK_CONSUMPTION_BALANCE_SQL = f"""
 WITH c AS (SELECT * EXCLUDE (latest) FROM (

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.calendar import plant_to_utc
 from smeltery.operators.burden import WEIGHT_COLUMNS
 from smeltery.operators.merge import line_protocol, metric_points as points_of, point_field_counts, \
     prepare_payload as payload_rules
