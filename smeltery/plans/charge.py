@@ -114,9 +114,11 @@ def charge_snapshot_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_snapshot(lines, history).select("row_id", "site", "charge_time", "snapshot_id")
 
 
-def charge_burden_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tonnes per burden column for every charge (the charge table)."""
+def charge_burden_load(spark: SparkSession, base_dir: str, charge_rows: DataFrame | None = None) -> DataFrame:
+    """Tonnes per burden column for every charge (the charge table);
+    ``charge_rows`` optionally replaces the stored rows, e.g. a subset."""
     charges, history = _tables(spark, base_dir)
+    charges = charges if charge_rows is None else charge_rows
     return burden_table(burden_rows(charges, history))
 
 

@@ -217,9 +217,10 @@ def chemistry_rows(lab: DataFrame, active: DataFrame) -> DataFrame:
     return out.withColumn("__any", F.max(F.col("value").isNotNull()).over(w)).filter("__any").drop("__any")
 
 
-def rm_chemistry_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ore, flux, fuel and pellet chemistry per material, shift time and field."""
-    rows = chemistry_rows(_lab(spark, base_dir), _active_codes(spark, base_dir))
+def rm_chemistry_load(spark: SparkSession, base_dir: str, lab: DataFrame | None = None) -> DataFrame:
+    """Ore, flux, fuel and pellet chemistry per material, shift time and field
+    (``lab`` optionally replaces the stored lab readings, e.g. a subset)."""
+    rows = chemistry_rows(_lab(spark, base_dir) if lab is None else lab, _active_codes(spark, base_dir))
     return null_non_positive(rows, ["value"])
 
 
@@ -265,9 +266,9 @@ def monthly_chemistry_quantiles(spark: SparkSession, base_dir: str, accuracy: in
 
 # --- sieve analysis --------------------------------------------------------
 
-def fines_analysis_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def fines_analysis_load(spark: SparkSession, base_dir: str, lab: DataFrame | None = None) -> DataFrame:
     """Sieve distribution per material, shift time and size class."""
-    lab = sheet_mapped(_lab(spark, base_dir), FINES_SHEETS, "material_code")
+    lab = sheet_mapped(_lab(spark, base_dir) if lab is None else lab, FINES_SHEETS, "material_code")
     cells = current_cells(carried_dates(by_sheet_row(lab)))
     cells = (cells.withColumn("size_class", size_class("header")).filter(F.col("size_class").isNotNull())
              .withColumn("date", raw_date(cells)).withColumn("shift", shift_letter("shift_text"))
@@ -311,9 +312,9 @@ def strength_rows(lab: DataFrame) -> DataFrame:
             .select("site", "material_code", "date_time", *props, "workbook", "sheet", "row_no"))
 
 
-def material_strength_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def material_strength_load(spark: SparkSession, base_dir: str, lab: DataFrame | None = None) -> DataFrame:
     """Coke and sinter strength tests in one table, sorted by time."""
-    rows = strength_rows(_lab(spark, base_dir))
+    rows = strength_rows(_lab(spark, base_dir) if lab is None else lab)
     return (rows.orderBy("date_time", "material_code", "workbook", "sheet", "row_no")
             .select("site", "material_code", "date_time", "property_1", "property_2", "property_3",
                     "property_4"))
@@ -359,10 +360,10 @@ def side_by_side_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
         *DUST_BASIC_FIELDS.values())
 
 
-def dust_basic_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def dust_basic_load(spark: SparkSession, base_dir: str, lab: DataFrame | None = None) -> DataFrame:
     """Daily proximate analysis of the two dusts."""
     fields = list(DUST_BASIC_FIELDS.values())
-    recs = dust_basic_records(_lab(spark, base_dir)).withColumn("date", sheet_date("date_cell", "date_text"))
+    recs = dust_basic_records(_lab(spark, base_dir) if lab is None else lab).withColumn("date", sheet_date("date_cell", "date_text"))
     recs = null_negative(recs.filter(F.col("date").isNotNull()), fields).dropna(how="all", subset=fields)
     out = daily_mean(recs, ["site", "material_code", "date"], fields)
     return only_active(out, _active_codes(spark, base_dir)).select("site", "material_code", "date", *fields)
@@ -386,9 +387,9 @@ def plant_filter(spark: SparkSession, base_dir: str) -> DataFrame:
                                                          "col", "header")
 
 
-def dust_chemical_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def dust_chemical_load(spark: SparkSession, base_dir: str, lab: DataFrame | None = None) -> DataFrame:
     """Daily oxide analysis of the two dusts for furnace 2."""
-    cells = current_cells(plant_filter_of(_lab(spark, base_dir)))
+    cells = current_cells(plant_filter_of(_lab(spark, base_dir) if lab is None else lab))
     field = alnum_lower(F.regexp_replace("header", "%", ""))
     c = (cells.withColumn("field", field).filter(F.col("field").isin(DUST_CHEMICAL_FIELDS))
          .withColumn("v", strict_number("value_num", "value_text")))
@@ -416,9 +417,9 @@ def ash_field(header) -> F.Column:
             .when(h.isin(ASH_SIMPLE), F.lower(h)))
 
 
-def ash_analysis_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def ash_analysis_load(spark: SparkSession, base_dir: str, lab: DataFrame | None = None) -> DataFrame:
     """Daily ash chemistry of coke, nut coke and coal per material type."""
-    lab = _lab(spark, base_dir).filter(F.col("workbook").contains("ASH LAB"))
+    lab = (_lab(spark, base_dir) if lab is None else lab).filter(F.col("workbook").contains("ASH LAB"))
     cells = current_cells(lab).withColumn("material_type", ash_type("sheet")) \
         .withColumn("field", ash_field("header")) \
         .filter(F.col("material_type").isNotNull() & F.col("field").isNotNull()) \
