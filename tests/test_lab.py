@@ -28,3 +28,4 @@ def test_sinter_against_reference_sql(spark, data_dir):
     from smeltery.plans import sinter, sinter_oracle
     assert_same(sinter.sinter_chemistry_feed(spark, data_dir), data_dir, sinter_oracle.SINTER_CHEMISTRY_FEED_SQL)
     assert_same(sinter.half_shift_anchors(spark, data_dir), data_dir, sinter_oracle.HALF_SHIFT_ANCHORS_SQL)
+    assert_same(sinter.correction_feed(spark, data_dir), data_dir, sinter_oracle.CORRECTION_FEED_SQL)
