@@ -15,6 +15,7 @@ def charge_row(row_id, site, t, weights, report="R 1_1_2026 0000.xlsx", source_r
 
 
 def test_overrides_sum_into_one_column(spark):
+    # Charge line and hopper snapshot made up for the test.
     # Two hoppers whose codes both map to coke_1_mt: 1475 kg + 2358 kg.
     t = dt.datetime(2026, 9, 21, 0, 7, 35, 887000)
     rows = spark.createDataFrame([charge_row(1, "s1", t, {1: 1475.0, 10: 2358.0})], CHARGE_ROWS)
@@ -26,6 +27,7 @@ def test_overrides_sum_into_one_column(spark):
 
 
 def test_asof_ties_empty_hoppers_and_early_charges(spark):
+    # Snapshots and charges made up for the test.
     t0 = dt.datetime(2026, 1, 1, 6)
     hist = spark.createDataFrame([
         (10, "s1", t0, ["ore_1"] + [None] * 18, None),
@@ -47,6 +49,7 @@ def test_asof_ties_empty_hoppers_and_early_charges(spark):
 
 
 def test_last_line_wins(spark):
+    # Two copies of one charge, made up for the test.
     t = dt.datetime(2026, 1, 1, 8)
     rows = spark.createDataFrame([charge_row(1, "s1", t, {1: 1.0}, charge_no=1),
                                   charge_row(2, "s1", t, {1: 2.0}, charge_no=7)], CHARGE_ROWS)

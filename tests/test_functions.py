@@ -11,6 +11,7 @@ def one(spark, rows, schema, expr):
 
 
 def test_numbers(spark):
+    # Cell texts here and below are made up for the tests.
     rows = [(None, "54.4000"), (None, "12.5%"), (None, "1,234.5"), (None, " 7.1 "), (None, "STOP"),
             (None, "N/A"), (3.0, "x"), (None, "inf"), (None, "-.5"), (None, "nan"), (None, "1e3"),
             (None, " 8.5\t")]

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators import merge
 
+# Tables in these tests are made up for the test.
 SCHEMA = "k string, a bigint, b double, c double"
 
 

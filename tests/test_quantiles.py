@@ -50,6 +50,7 @@ def test_monthly_chemistry_quantiles(spark, data_dir):
 
 
 def test_sheet_claims_are_greedy(spark):
+    # Workbook and sheet names made up for the test.
     sheets = [("wb1", "COKE PRODUCT FY25-26"), ("wb1", "NUT COKE BF1+2 25-26"), ("wb1", "PCI COAL BF1+2 25-26"),
               ("wb2", "NUT COKE"), ("wb2", "COKE"), ("wb3", "PCI"), ("wb3", "OTHER")]
     df = spark.createDataFrame(sheets, "workbook string, sheet string")
