@@ -233,9 +233,11 @@ def _production_labels(cells: DataFrame) -> DataFrame:
                     label_key("text").alias("norm")))
 
 
-def daily_production_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tonnage per site, day and reported metric from monthly cross-tabs."""
-    cells = _cells(spark, base_dir, PRODUCTION)
+def daily_production_load(spark: SparkSession, base_dir: str, cells: DataFrame | None = None) -> DataFrame:
+    """Tonnage per site, day and reported metric from monthly cross-tabs
+    (``cells`` optionally replaces the stored sheet cells, e.g. a subset)."""
+    cells = _cells(spark, base_dir, PRODUCTION) if cells is None else \
+        cells.filter(F.col("workbook").contains(PRODUCTION))
     days = (cells.filter((F.col("row") == 5) & (F.col("col") >= 8) & (F.col("kind") == "datetime"))
             .select(*SHEET_REV, "col", F.to_date("ts").alias("date")).filter(F.col("date").isNotNull()))
     labels = _production_labels(cells).filter(F.col("norm") != "")
