@@ -130,4 +130,6 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the rules keep, with their columns."""
-    return judge(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"), "doc_id", "text"), labels).where("kept").select("whole.*")
+    judged = judge(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"), "doc_id", "text"), labels)
+    # The row number keeps the filter above the statistics; below them it would work them out again, once for each of their uses.
+    return judged.withColumn("number", F.monotonically_increasing_id()).where("kept and number >= 0").select("whole.*")
