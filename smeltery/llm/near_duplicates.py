@@ -26,8 +26,8 @@ from smeltery.session import checkpoint
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-SKETCHES = 16
-KEPT_PER_SKETCH = 4
+SKETCHES = 24
+KEPT_PER_SKETCH = 6
 _SEEDS = mix(np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -117,9 +117,10 @@ def kept_shingles(a: np.ndarray, b: np.ndarray, least: int) -> int:
 
 def alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Align the texts of ``(a, b)`` pairs: the pairs with ``alike`` true or false."""
+    pairs = checkpoint(pairs)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), ended("text").alias("text"))
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = checkpoint(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    texts = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,9 +148,9 @@ def classes(docs: DataFrame) -> DataFrame:
 
     Copies (texts with the same words) are set aside first and rejoin their
     representative at the end, so a large group of copies costs one row.
-    Within a shared sketch every text is aligned with the smallest id; those that turn
-    out unlike it are aligned with the smallest among themselves, and so
-    on until none is left, so pairs never multiply.
+    Every text is aligned with the smallest id of each sketch that it shares. Those without a link then try
+    another member of their sketches, the one that they meet most often, as long as such a turn finds links. So the
+    alignments grow with the number of texts, not of pairs; texts that are each unlike all members tried stay apart.
 
     Null and empty texts are copies of each other. Texts under five words are
     alike only if their words are equal. Rows without a doc_id are left out; a repeated
@@ -159,20 +160,24 @@ def classes(docs: DataFrame) -> DataFrame:
     first = prints.groupBy("digest").agg(F.min("doc_id").alias("id"))
     copies = prints.select("doc_id", "digest").join(first, "digest").select("doc_id", "id").distinct()
     own = prints.join(first.select(F.col("id").alias("doc_id"), F.col("digest").alias("of")), "doc_id").where("digest = of")
-    buckets = own.select("doc_id", "n", F.explode("sketches").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    left = checkpoint(buckets.join(shared, "bucket", "left_semi").distinct())
-    links = None
+    buckets = own.select("doc_id", "n", F.explode("sketches").alias("bucket")).distinct()
+    buckets = checkpoint(buckets)
+    buckets = checkpoint(buckets.join(buckets.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi"))
+    alone, links, turn = buckets, None, 0
     while True:
-        heads = left.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "n"), "doc_id").alias("head"), F.count("*").alias("size")).where("size > 1")
-        met = checkpoint(left.join(heads.select("bucket", F.col("head.doc_id").alias("a"), F.col("head.n").alias("a_n")), "bucket").where("doc_id <> a"))
-        if met.isEmpty():
-            break
+        order = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("doc_id")
+        heads = buckets.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "n"), order).alias("head"))
+        met = alone.join(heads.select("bucket", F.col("head.doc_id").alias("a"), F.col("head.n").alias("a_n")), "bucket").where("doc_id <> a")
         near = F.least("n", "a_n") >= SIMILARITY * F.greatest("n", "a_n")
-        judged = checkpoint(alike(met.where(near).select("a", F.col("doc_id").alias("b")).distinct(), docs))
-        linked = judged.where("alike").select("a", "b")
+        pairs = met.where(near).groupBy("a", F.col("doc_id").alias("b")).count()
+        if turn:
+            pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
+        linked = checkpoint(alike(pairs.select("a", "b"), docs).where("alike").select("a", "b"))
+        if linked.isEmpty():
+            break
         links = linked if links is None else links.union(linked)
-        left = checkpoint(met.join(linked.withColumnRenamed("b", "doc_id"), ["a", "doc_id"], "left_anti").select("doc_id", "n", "bucket"))
+        alone = checkpoint(alone.join(linked.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_anti"))
+        turn += 1
     if links is None:
         return copies.select("doc_id", F.col("id").alias("class_id"))
     return copies.join(components(links), "id", "left").select("doc_id", F.coalesce("class_id", "id").alias("class_id"))
