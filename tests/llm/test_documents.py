@@ -63,7 +63,7 @@ def test_leaks(spark, docs, no_docs):
     words[4] = words[17] = "reworded"
     benchmark = spark.createDataFrame([(1, item), (2, " ".join(words)), (3, None), (4, "too short"), (5, "nothing of this is said anywhere in any of them at all")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()}
-    assert found == {(d, i) for d, t in texts.items() for i, part in ((1, item), (2, " ".join(other.split(" ")[5:17]))) if part in (t or "")}
+    assert found == {(3, 1), (66, 1), (67, 1), (7, 2), (74, 2), (75, 2)}  # the text, its near copy and its exact copy
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == 0
     assert decontamination.leaks(no_docs, benchmark).count() == 0
 
