@@ -125,14 +125,18 @@ def size_class(header) -> F.Column:
     h = F.upper(F.col(header) if isinstance(header, str) else header)
     h = F.regexp_replace(h, " ", " ")
     h = F.regexp_replace(h, "[‐‑‒–—−]", "-")
-    h = F.regexp_replace(h, r"[%()_]", " ")
-    plus_re = r"(?:\+|PLUS)\s*0*(\d+)\s*(?:MM)?\b"
-    minus_re = r"(?:-|MINUS|BELOW|<)\s*0*(\d+)\s*(?:MM)?\b"
-    plus = F.regexp_extract(h, plus_re, 1)
-    minus = F.regexp_extract(h, minus_re, 1)
-    name = (F.when(h.contains("MESH"), F.lit(None))
-            .when(plus != "", F.concat(F.lit("plus_"), plus, F.lit("mm")))
-            .when(minus != "", F.concat(F.lit("minus_"), minus, F.lit("mm"))))
+    h = F.translate(h, "%()_<", "    -")
+    for word, sign in (("PLUS", "+"), ("MINUS", "-"), ("BELOW", "-")):
+        h = F.replace(h, F.lit(word), F.lit(sign))
+
+    def size_after(sign: str) -> F.Column:
+        return F.regexp_extract(h, rf"[{sign}]\s*([0-9]+)\s*(MM)?(?![0-9A-Z])", 1)
+
+    name = F.lit(None)
+    for sign, prefix in (("-", "minus_"), ("+", "plus_")):  # a plus size goes before a minus size
+        size = size_after(sign)
+        name = F.when(size != "", F.concat(F.lit(prefix), F.ltrim(size, F.lit("0")), F.lit("mm"))).otherwise(name)
+    name = F.when(~h.contains("MESH"), name)
     return F.when(name.isin(SIZE_CLASSES), name)
 
 
@@ -196,12 +200,12 @@ def online_offline_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shift_outer_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per site, date and shift holding every sheet's averages."""
-    avg = shift_average_of(_lab(spark, base_dir)).filter(F.col("value").isNotNull())
+    avg = shift_average_of(_lab(spark, base_dir))
     code = F.create_map(*[F.lit(x) for kv in CHEMISTRY_SHEETS.items() for x in kv])[F.col("sheet")]
     keyed = (avg.withColumn("k", F.concat(code, F.lit("_"), alnum_lower("header")))
              .groupBy("site", "date", "shift", "k").agg(F.min_by("value", "header").alias("v")))
     return (keyed.groupBy("site", "date", "shift")
-            .agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("values"))
+            .agg(F.map_from_entries(F.collect_list(F.when(F.col("v").isNotNull(), F.struct("k", "v")))).alias("values"))
             .select("site", "date", "shift", shift_time("date", "shift").alias("date_time"), "values"))
 
 
@@ -377,8 +381,11 @@ def plant_key(tag) -> F.Column:
 
 
 def plant_filter_of(lab: DataFrame) -> DataFrame:
-    rows = sheet_mapped(lab, DUST_CHEMICAL_SHEETS, "material_code")
-    return rows.filter(plant_key("tag_text") == DUST_PLANT)
+    return of_dust_plant(sheet_mapped(lab, DUST_CHEMICAL_SHEETS, "material_code"))
+
+
+def of_dust_plant(cells: DataFrame) -> DataFrame:
+    return cells.filter(plant_key("tag_text") == DUST_PLANT)
 
 
 def plant_filter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -389,7 +396,8 @@ def plant_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dust_chemical_load(spark: SparkSession, base_dir: str, lab: DataFrame | None = None) -> DataFrame:
     """Daily oxide analysis of the two dusts for furnace 2."""
-    cells = current_cells(plant_filter_of(_lab(spark, base_dir) if lab is None else lab))
+    sheets = sheet_mapped(_lab(spark, base_dir) if lab is None else lab, DUST_CHEMICAL_SHEETS, "material_code")
+    cells = of_dust_plant(current_cells(sheets))  # a later revision may correct the plant
     field = alnum_lower(F.regexp_replace("header", "%", ""))
     c = (cells.withColumn("field", field).filter(F.col("field").isin(DUST_CHEMICAL_FIELDS))
          .withColumn("v", strict_number("value_num", "value_text")))

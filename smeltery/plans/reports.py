@@ -140,16 +140,12 @@ def positional_columns(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce(F.col("observed") == F.col("expected"), F.lit(False)).alias("ok")))
 
 
-def header_violations(checked: DataFrame) -> DataFrame:
-    return checked.filter(~F.col("ok"))
-
-
-def require_headers(checked: DataFrame) -> DataFrame:
-    """Fail listing every mismatch when an expected header is missing."""
-    bad = header_violations(checked).limit(1000).collect()
-    if bad:
-        raise ValueError("unexpected headers: " + "; ".join(
-            f"{r.workbook}/{r.sheet} col {r.col}: expected {r.expected!r}, found {r.observed!r}" for r in bad))
+def require_headers(checked: DataFrame, report_dir: str) -> DataFrame:
+    """Fail when an expected header is missing; every mismatch is written to ``report_dir`` first."""
+    checked.filter(~F.col("ok")).write.parquet(report_dir)
+    n = checked.sparkSession.read.parquet(report_dir).count()
+    if n:
+        raise ValueError(f"{n} unexpected headers, listed in {report_dir}")
     return checked
 
 
@@ -317,7 +313,7 @@ def sheet_by_period(spark: SparkSession, base_dir: str, start: str = "2025-04-01
     month = F.when(t.rlike(mon_re), F.make_date(F.lit(2000) + F.regexp_extract(t, mon_re, 2).cast("int"),
                                                 _month_number(F.regexp_extract(t, mon_re, 1)), F.lit(1)))
     sheets = sheets.withColumn("month", month)
-    fy = F.regexp_extract("workbook", r"(\d{2})-(\d{2})", 1).cast("int")
+    fy = F.regexp_extract("workbook", r"(\d{2})-(\d{2})", 1).try_cast("int")
     wbs = sheets.select("workbook").distinct().withColumn("fy", fy).filter(F.col("fy").isNotNull())
     fy_start = F.make_date(F.lit(2000) + F.col("fy"), F.lit(4), F.lit(1))
     fy_end = F.make_date(F.lit(2001) + F.col("fy"), F.lit(3), F.lit(31))
@@ -478,7 +474,7 @@ def yard_stock(cells: DataFrame) -> DataFrame:
     name = F.upper(trim_all("sheet"))
     m_re = r"^([A-Z]+)[- ](\d{4})$"
     mname = F.regexp_extract(name, m_re, 1)
-    year = F.regexp_extract(name, m_re, 2).cast("int")
+    year = F.regexp_extract(name, m_re, 2).try_cast("int")
     month = F.when(name.rlike(m_re), _month_number(mname))
     sheets = cells.select(*SHEET_REV).distinct().withColumn("month_start", F.make_date(year, month, F.lit(1))) \
         .filter(F.col("month_start").isNotNull())

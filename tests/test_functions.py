@@ -73,3 +73,10 @@ def test_plant_key(spark):
     tags = ["BF-02", "BF2", "bf 2", "BF-2 ", "BF-1", "BF-01", "BF3", None]
     got = one(spark, [(t,) for t in tags], "t string", plant_key("t") == "BF2")
     assert got == [True, True, True, True, False, False, False, None]
+
+
+def test_clocks_and_half_shifts(spark):
+    rows = [("b - 2", "taken 8:05, read 9.15", "B-2", 555), ("C/1 x", "25.70", "C-1", None), (" a", "7:5 23:59", "A-9", 1439), ("AVG", None, "A-9", None), ("D1", "123.45", None, None)]
+    df = spark.createDataFrame(rows, "shift string, clock string, half string, minutes int").withColumn("slot", F.lit("9"))
+    for row in df.select("*", calendar.half_shift("shift", "slot").alias("h"), calendar.last_free_clock_minutes("clock").alias("m")).collect():
+        assert (row.h, row.m) == (row.half, row.minutes)
