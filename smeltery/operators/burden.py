@@ -2,8 +2,8 @@
 
 A charge row carries the weight of each of its 19 hoppers; the hopper
 snapshot in force says which material each hopper held. Both are arrays on
-the same row after the as-of join, so the burden is computed with array
-expressions on that row: no explode, no shuffle.
+the same row after the as-of join. The hoppers become rows that are summed per
+charge on the partitioning that the charges already have.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from smeltery.functions.calendar import (half_shift, half_shift_anchor, received_clock_minutes,
+from smeltery.functions.calendar import (half_shift, half_shift_anchor, last_free_clock_minutes, received_clock_minutes,
                                          sheet_date, shift_letter, shift_time, strict_clock_seconds)
 from smeltery.functions.text import lab_number, strict_number
 from smeltery.plans.lab import plant_key, size_class
@@ -78,5 +78,5 @@ def test_plant_key(spark):
 def test_clocks_and_half_shifts(spark):
     rows = [("b - 2", "taken 8:05, read 9.15", "B-2", 555), ("C/1 x", "25.70", "C-1", None), (" a", "7:5 23:59", "A-9", 1439), ("AVG", None, "A-9", None), ("D1", "123.45", None, None)]
     df = spark.createDataFrame(rows, "shift string, clock string, half string, minutes int").withColumn("slot", F.lit("9"))
-    for row in df.select("*", calendar.half_shift("shift", "slot").alias("h"), calendar.last_free_clock_minutes("clock").alias("m")).collect():
+    for row in df.select("*", half_shift("shift", "slot").alias("h"), last_free_clock_minutes("clock").alias("m")).collect():
         assert (row.h, row.m) == (row.half, row.minutes)
