@@ -1,4 +1,4 @@
-"""Join helpers for small dimension tables."""
+"""The material master as a table to join with."""
 
 from __future__ import annotations
 
@@ -7,17 +7,6 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import trim_all
 
-# Largest dimension (rows) shipped to every task as a broadcast.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``limit``
-    rows; larger inputs are left to the planner's shuffle joins."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def master_keys(materials: DataFrame) -> DataFrame:
     """Master rows keyed by ``lower(trim(material_code))`` with their active
     flag (NULL counts as active) and trimmed name; one row per key, an

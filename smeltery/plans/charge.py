@@ -18,7 +18,7 @@ from smeltery.operators.asof import asof_join, intervals_by_day, validity_interv
 from smeltery.operators.burden import (BURDEN_COLUMNS, WEIGHT_COLUMNS, clean_codes, column_for_code,
                                        tonnes_by_code, with_burden)
 from smeltery.operators.dedup import keep_last
-from smeltery.operators.joins import bounded_broadcast, master_keys
+from smeltery.operators.joins import master_keys
 from smeltery.operators.merge import null_non_positive
 from smeltery.sources.tables import read_table
 
@@ -199,8 +199,7 @@ def snapshot_codes(history: DataFrame) -> DataFrame:
 def material_name_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each hopper code of every snapshot named from the active master."""
     codes = snapshot_codes(read_table(spark, base_dir, "hopper_history"))
-    names = bounded_broadcast(master_keys(read_table(spark, base_dir, "materials"))
-                              .filter("active").select(F.col("key").alias("code"), "name"))
+    names = master_keys(read_table(spark, base_dir, "materials")).filter("active").select(F.col("key").alias("code"), "name")
     return (codes.join(names, "code", "left")
             .select("snapshot_id", "hopper", "code", F.coalesce("name", "code").alias("material_name")))
 
@@ -208,8 +207,7 @@ def material_name_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 def known_material_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Codes used per site, split into active, inactive and unknown."""
     codes = snapshot_codes(read_table(spark, base_dir, "hopper_history"))
-    keys = bounded_broadcast(master_keys(read_table(spark, base_dir, "materials"))
-                             .select(F.col("key").alias("code"), "active"))
+    keys = master_keys(read_table(spark, base_dir, "materials")).select(F.col("key").alias("code"), "active")
     used = codes.groupBy("site", "code").agg(F.count_distinct("snapshot_id").alias("snapshots"))
     status = (F.when(F.col("active").isNull(), F.lit("unknown"))
               .when(F.col("active"), F.lit("active")).otherwise(F.lit("inactive")))
@@ -219,6 +217,5 @@ def known_material_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 def unknown_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct hopper codes the master does not know at all."""
     codes = snapshot_codes(read_table(spark, base_dir, "hopper_history")).select("code").distinct()
-    keys = bounded_broadcast(master_keys(read_table(spark, base_dir, "materials"))
-                             .select(F.col("key").alias("code")))
+    keys = master_keys(read_table(spark, base_dir, "materials")).select(F.col("key").alias("code"))
     return codes.join(keys, "code", "left_anti")

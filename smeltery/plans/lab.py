@@ -17,7 +17,7 @@ from smeltery.functions.text import (alnum_lower, alnum_upper, cell_text, exact_
                                      strict_number, trim_all)
 from smeltery.operators.cells import (REVISION_ROW, SHEET_ROW, by_sheet_row, carried_dates, current_cells,
                                       raw_date, sheet_mapped, without_marker_rows)
-from smeltery.operators.joins import bounded_broadcast, master_keys
+from smeltery.operators.joins import master_keys
 from smeltery.operators.merge import null_negative, null_non_positive
 from smeltery.sources.tables import read_table
 
@@ -57,7 +57,7 @@ def _lab(spark, base_dir):
 
 def _active_codes(spark, base_dir) -> DataFrame:
     m = master_keys(read_table(spark, base_dir, "materials"))
-    return bounded_broadcast(m.filter("active").select(F.col("key").alias("__code")))
+    return m.filter("active").select(F.col("key").alias("__code"))
 
 
 def only_active(df: DataFrame, active: DataFrame, code: str = "material_code") -> DataFrame:
@@ -241,8 +241,7 @@ ROUTE_PROPERTIES = {
 def route_material_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chemistry rows routed to the fuel, flux or ore table by category."""
     rows = rm_chemistry_load(spark, base_dir)
-    cats = bounded_broadcast(read_table(spark, base_dir, "materials")
-                             .select(F.lower("material_code").alias("__k"), "category"))
+    cats = read_table(spark, base_dir, "materials").select(F.lower("material_code").alias("__k"), "category")
     table = F.create_map(*[F.lit(x) for kv in ROUTES.items() for x in kv])[F.col("category")]
     prop = F.when(F.col("field") == "fet", F.lit("fe_t")).otherwise(F.col("field"))
     allowed = F.create_map(*[x for t, ps in ROUTE_PROPERTIES.items() for x in (F.lit(t), F.array(*map(F.lit, ps)))])
@@ -441,6 +440,32 @@ def ash_analysis_load(spark: SparkSession, base_dir: str, lab: DataFrame | None
     return daily_mean(recs, ["site", "material_type", "date"], ASH_FIELDS)
 
 
+# Days after a lab row's date in which the daily service still reads corrections.
+LOOKBACK_DAYS = 2
+
+
+def missed_corrections(lab: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Per site, sheet and date, the cells whose value came or changed more than
+    ``days`` days late, so that only a backfill brings them in."""
+    cell = ["site", "workbook", "sheet", "row_no", "col"]
+    text = trim_all("value_text")
+    date = sheet_date("date_cell", "date_text", ["dd.MM.yyyy", "dd.MM.yy", "dd-MM-yyyy", "dd/MM/yyyy"])
+    c = lab.select(*cell, "workbook_mtime", date.alias("own_date"), F.struct(F.col("value_num").alias("num"), F.when(text != "", text).alias("text")).alias("v"))
+    c = c.withColumn("date", F.max_by("own_date", "workbook_mtime").over(Window.partitionBy(*cell))).filter(F.col("date").isNotNull())
+    in_time = F.when(F.to_date("workbook_mtime") <= F.date_add("date", days), F.col("workbook_mtime"))
+    c = c.groupBy(*cell, "date").agg(F.max("workbook_mtime").alias("revision"), F.max_by("v", "workbook_mtime").alias("last"),
+                                     F.max(in_time).isNotNull().alias("known"), F.max_by("v", in_time).alias("seen"))
+    missing = ~F.col("known") & (F.col("last.num").isNotNull() | F.col("last.text").isNotNull())
+    changed = F.col("known") & ~(F.col("last.num").eqNullSafe(F.col("seen.num")) & F.col("last.text").eqNullSafe(F.col("seen.text")))
+    return (c.filter(missing | changed).groupBy("site", F.upper(trim_all("sheet")).alias("sheet"), "date")
+            .agg(F.count_if(missing).alias("missing"), F.count_if(changed).alias("changed"), F.max("revision").alias("last_revision")))
+
+
+def missed_lab_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days and sheets whose lab results came too late for the daily service."""
+    return missed_corrections(_lab(spark, base_dir))
+
+
 # --- sheet resolution -----------------------------------------------------------
 
 # Lab sheet names as configured.

@@ -1,7 +1,10 @@
 """Reference SQL (DuckDB dialect) for the storage listing jobs."""
 
 from smeltery.plans.listings import LOAD_SOURCES, LOOKBACK_DAYS, DEFAULT_LOOKBACK
-from smeltery.sources.listings import HTML_ENTITIES, SOURCES
+from smeltery.sources.listings import SOURCES
+
+# The HTML entities that file names are known to hold.
+HTML_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&#x27;", "'"), ("&amp;", "&")]
 
 
 def _unescape(x: str) -> str:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.calendar import (parse_day_first, plant_to_utc, received_clock_minutes)
 from smeltery.functions.text import collapse_space, label_key, number_from_text, shortest_decimal, trim_all
-from smeltery.operators.joins import bounded_broadcast
 from smeltery.operators.layout import (SHEET_REV, cell_number, cut_at_gap, header_by_labels,
                                        numbered_duplicates, row_cells, sheet_revisions)
 from smeltery.sources.tables import read_table
@@ -229,11 +228,8 @@ def _production_labels(cells: DataFrame) -> DataFrame:
                     label_key("text").alias("norm")))
 
 
-def daily_production_load(spark: SparkSession, base_dir: str, cells: DataFrame | None = None) -> DataFrame:
-    """Tonnage per site, day and reported metric from monthly cross-tabs
-    (``cells`` optionally replaces the stored sheet cells, e.g. a subset)."""
-    cells = _cells(spark, base_dir, PRODUCTION) if cells is None else \
-        cells.filter(F.col("workbook").contains(PRODUCTION))
+def production_values(cells: DataFrame) -> DataFrame:
+    """Every number of the monthly production cross-tabs as reported, per site, date and metric."""
     days = (cells.filter((F.col("row") == 5) & (F.col("col") >= 8) & (F.col("kind") == "datetime"))
             .select(*SHEET_REV, "col", F.to_date("ts").alias("date")).filter(F.col("date").isNotNull()))
     labels = _production_labels(cells).filter(F.col("norm") != "")
@@ -245,8 +241,39 @@ def daily_production_load(spark: SparkSession, base_dir: str, cells: DataFrame |
     w = Window.partitionBy("site", "date", "metric").orderBy(F.desc("workbook_mtime"), F.desc("sheet_idx"),
                                                              F.desc("workbook"), F.desc("sheet"))
     best = j.withColumn("__r", F.row_number().over(w)).filter("__r = 1")
-    return best.select("site", plant_to_utc(F.col("date").cast("timestamp_ntz")).alias("date_time"), "metric",
-                       F.when(F.col("value") > 0, F.col("value")).alias("value"))
+    return best.select("site", "date", "metric", "value")
+
+
+def daily_production_load(spark: SparkSession, base_dir: str, cells: DataFrame | None = None) -> DataFrame:
+    """Tonnage per site, day and reported metric from monthly cross-tabs
+    (``cells`` optionally replaces the stored sheet cells, e.g. a subset)."""
+    cells = _cells(spark, base_dir, PRODUCTION) if cells is None else \
+        cells.filter(F.col("workbook").contains(PRODUCTION))
+    return production_values(cells).select(
+        "site", plant_to_utc(F.col("date").cast("timestamp_ntz")).alias("date_time"), "metric",
+        F.when(F.col("value") > 0, F.col("value")).alias("value"))
+
+
+# Consumption metrics of the production reports and the burden column each one reports on.
+CONSUMPTION_METRICS = {
+    "ore 1 consumption": "ore_1_mt", "ore 2 consumption mt": "ore_2_mt", "ore 3 cons": "ore_3_mt", "ore 4": "ore_4_mt",
+    "ore 5 consumption": "ore_5_mt", "sinter 1 consumption": "sinter_1_mt", "sinter 2 cons": "sinter_2_mt",
+    "sinter 3 consumption": "sinter_3_mt", "pellet consumption": "pellet_1_mt", "dolomite consumption": "flux_1_mt",
+    "quartzite consumption": "flux_2_mt", "limestone consumption": "flux_3_mt", "coke consumption own": "coke_1_mt",
+    "coke consumption bought": "coke_2_mt", "nut coke consumption": "nut_coke_1_mt", "pci injection": "pci_mt",
+}
+
+
+def reported_consumption_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reported consumption beside the tonnes charged, per site, day and burden column."""
+    from smeltery.plans.charge import daily_burden_consumption
+    column = F.create_map(*[F.lit(x) for kv in CONSUMPTION_METRICS.items() for x in kv])[F.col("metric")]
+    reported = (production_values(_cells(spark, base_dir, PRODUCTION))
+                .select("site", F.col("date").alias("day"), column.alias("column_name"), F.col("value").alias("reported_mt"))
+                .filter(F.col("column_name").isNotNull()))
+    charged = (daily_burden_consumption(spark, base_dir).filter(F.col("column_name").isin(list(CONSUMPTION_METRICS.values())))
+               .select("site", "day", "column_name", F.col("tonnes").alias("charged_mt")))
+    return reported.join(charged, ["site", "day", "column_name"], "full").withColumn("gap_mt", F.col("reported_mt") - F.col("charged_mt"))
 
 
 # Production metrics and their label aliases, in rank order.
@@ -441,8 +468,8 @@ def resolve_material_alias(spark: SparkSession, base_dir: str) -> DataFrame:
 def resolve_codes(keys: DataFrame, materials: DataFrame) -> DataFrame:
     """Master spelling of each report key's material: the database code,
     else the key, tried as is and then without a trailing ``_mt``."""
-    m = bounded_broadcast(materials.filter(F.col("material_code").isNotNull())
-                          .groupBy(F.lower("material_code").alias("k")).agg(F.min("material_code").alias("code")))
+    m = (materials.filter(F.col("material_code").isNotNull())
+         .groupBy(F.lower("material_code").alias("k")).agg(F.min("material_code").alias("code")))
     cand = F.lower(F.coalesce("db_code", "report_key"))
     k = keys.withColumn("c1", cand).withColumn("c2", F.regexp_replace(cand, "_mt$", ""))
     a = m.select(F.col("k").alias("c1"), F.col("code").alias("m1"))

@@ -4,7 +4,8 @@ Files are read with Spark's ``binaryFile`` source; each row carries one whole
 workbook (a zip archive is not splittable), and ``mapInPandas`` decodes it on
 an executor with the standard library's zip and XML readers: shared and
 inline strings, cached formula results, date styles and the 1900/1904 date
-systems. Blank cells produce no row.
+systems. Blank cells produce no row; a file that cannot be decoded gives one
+row of the kind ``unreadable`` with the error as its text.
 """
 
 from __future__ import annotations
@@ -105,20 +106,27 @@ def decode_workbook(name: str, mtime, content: bytes) -> list[tuple]:
 def _decode_batches(batches):
     cols = ["workbook", "workbook_mtime", "sheet", "sheet_idx", "row", "col", "kind", "text", "num", "ts"]
     for pdf in batches:
-        rows = []
         for path, mtime, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
-            name = path.rsplit("/", 1)[-1]
+            name, saved = path.rsplit("/", 1)[-1], pd.Timestamp(mtime).to_pydatetime()
             try:
-                rows.extend(decode_workbook(name, pd.Timestamp(mtime).to_pydatetime(), content))
-            except (zipfile.BadZipFile, KeyError, ET.ParseError):
-                continue  # not a readable workbook; the catalog reports it
-        yield pd.DataFrame(rows, columns=cols)
+                rows = decode_workbook(name, saved, content)
+            except (zipfile.BadZipFile, KeyError, ValueError, IndexError, ET.ParseError) as exc:
+                rows = [(name, saved, None, None, None, None, "unreadable", f"{type(exc).__name__}: {exc}", None, None)]
+            yield pd.DataFrame(rows, columns=cols).astype({"sheet_idx": "Int32", "row": "Int32", "col": "Int32"})
 
 
-def read_workbooks(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Typed cells of the ``.xlsx``/``.xlsm`` files at ``paths`` (files,
-    folders or globs), one workbook per task."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xls[xm]")
-             .option("recursiveFileLookup", "true").load(paths))
+def workbook_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """The ``.xlsx``/``.xlsm`` files at ``paths`` (files, folders or globs)."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xXmM]")
+            .option("recursiveFileLookup", "true").load(paths))
+
+
+def decoded(files: DataFrame) -> DataFrame:
+    """Typed cells of workbook files."""
     return files.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modificationTime"),
                         "content").mapInPandas(_decode_batches, CELLS_SCHEMA)
+
+
+def read_workbooks(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Typed cells of the ``.xlsx``/``.xlsm`` files at ``paths``."""
+    return decoded(workbook_files(spark, paths))

@@ -29,3 +29,23 @@ def test_sinter_against_reference_sql(spark, data_dir):
     assert_same(sinter.sinter_chemistry_feed(spark, data_dir), data_dir, sinter_oracle.SINTER_CHEMISTRY_FEED_SQL)
     assert_same(sinter.half_shift_anchors(spark, data_dir), data_dir, sinter_oracle.HALF_SHIFT_ANCHORS_SQL)
     assert_same(sinter.correction_feed(spark, data_dir), data_dir, sinter_oracle.CORRECTION_FEED_SQL)
+
+
+def test_late_corrections_are_reported(spark):
+    import datetime as dt
+
+    from smeltery.plans.lab import missed_corrections
+    day = dt.datetime(2026, 6, 1)
+
+    def cell(row, saved, num, text=None, date=day):
+        return "s", "w", " Coke ", row, 1, day + dt.timedelta(days=saved), date, None, num, text
+
+    rows = [cell(1, 1, 5.0), cell(1, 4, 6.0),  # changed late
+            cell(2, 1, 5.0), cell(2, 4, 5.0, " "),  # saved again
+            cell(3, 3, None, "x"),  # came late
+            cell(4, 5, None, ""),  # came late, but blank
+            cell(5, 1, 1.0), cell(5, 2, 2.0), cell(5, 2, 2.0),  # changed in time
+            cell(6, 9, 1.0, date=None)]
+    lab = spark.createDataFrame(rows, "site string, workbook string, sheet string, row_no int, col int, workbook_mtime timestamp_ntz, "
+                                      "date_cell timestamp_ntz, date_text string, value_num double, value_text string")
+    assert [tuple(r) for r in missed_corrections(lab).collect()] == [("s", "COKE", day.date(), 1, 1, day + dt.timedelta(days=4))]

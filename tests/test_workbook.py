@@ -50,3 +50,20 @@ def test_read_workbooks(spark, tmp_path):
         f.write(build())
     df = read_workbooks(spark, str(tmp_path))
     assert df.count() == 6
+
+
+def test_unreadable_and_missing_workbooks_are_reported(spark, tmp_path):
+    import datetime as dt
+
+    from smeltery.plans.listings import workbook_cells
+    seen = dt.datetime(2026, 6, 1)
+    names = ["BF2 HOT METAL AND SLAG 26-27.xlsx", "DUST LAB 26-27.xlsx", "ASH LAB 26-27.xlsx"]
+    rows = [(i, "s", seen, f"/q/{n}", n, False, 1, seen) for i, n in enumerate(names)]
+    spark.createDataFrame(rows, "listing_id long, site string, seen_at timestamp_ntz, path string, name string, isdir boolean, size long, mtime timestamp_ntz") \
+        .write.parquet(str(tmp_path / "file_listings.parquet"))
+    os.makedirs(tmp_path / "q")
+    (tmp_path / "q" / names[0]).write_bytes(build())
+    (tmp_path / "q" / names[1]).write_bytes(b"not a workbook")
+    found = workbook_cells(spark, str(tmp_path)).groupBy("workbook", "kind").count().collect()
+    assert {r.workbook: r.kind for r in found if r.kind in ("missing", "unreadable")} == {names[1]: "unreadable", names[2]: "missing"}
+    assert sum(r["count"] for r in found if r.workbook == names[0]) == 6
