@@ -162,7 +162,8 @@ def classes(docs: DataFrame) -> DataFrame:
     own = prints.join(first.select(F.col("id").alias("doc_id"), F.col("digest").alias("of")), "doc_id").where("digest = of")
     buckets = own.select("doc_id", "n", F.explode("sketches").alias("bucket")).distinct()
     buckets = checkpoint(buckets)
-    buckets = checkpoint(buckets.join(buckets.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi"))
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = checkpoint(buckets.join(sizes, "bucket"))
     alone, links, turn = buckets, None, 0
     while True:
         order = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("doc_id")
@@ -176,7 +177,8 @@ def classes(docs: DataFrame) -> DataFrame:
         if linked.isEmpty():
             break
         links = linked if links is None else links.union(linked)
-        alone = checkpoint(alone.join(linked.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_anti"))
+        alone = checkpoint(alone.join(linked.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_anti").where("members > 2"))
+        buckets = buckets.where("members > 2")  # the only pair of a bucket of two has been aligned
         turn += 1
     if links is None:
         return copies.select("doc_id", F.col("id").alias("class_id"))
