@@ -28,6 +28,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 24
 KEPT_PER_SKETCH = 6
+# Texts of each sketch that meet all others in one turn, and how many times as many do in the next.
+LEADERS = 32
+# Most leaders, and most other texts, that are compared in one place.
+TILE = 256
 _SEEDS = mix(np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -115,26 +119,36 @@ def kept_shingles(a: np.ndarray, b: np.ndarray, least: int) -> int:
     return head + tail + len(ends)
 
 
+def _shingled(column: pa.Array) -> list[np.ndarray]:
+    """Shingles of each text of a column."""
+    out = []
+    for _, _, data, offsets in chunks(column):
+        starts, _, hashes = words(data)
+        bounds = np.searchsorted(starts, offsets)
+        out += [shingles(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return out
+
+
+def _least(a: int, b: int) -> int:
+    """Shingles that texts of these sizes must have in common to be alike."""
+    return int(np.ceil(SIMILARITY / (1 + SIMILARITY) * (a + b) - 1e-9))
+
+
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), ended("text").alias("text"))
+    return texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Align the texts of ``(a, b)`` pairs: the pairs with ``alike`` true or false."""
     pairs = checkpoint(pairs)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), ended("text").alias("text"))
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = _texts(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = []
-            for column in batch.columns[2:]:
-                side = []
-                for _, _, data, offsets in chunks(column):
-                    starts, _, hashes = words(data)
-                    bounds = np.searchsorted(starts, offsets)
-                    side += [shingles(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                sides.append(side)
             verdicts = []
-            for x, y in zip(*sides, strict=True):
-                least = int(np.ceil(SIMILARITY / (1 + SIMILARITY) * (len(x) + len(y)) - 1e-9))
+            for x, y in zip(*map(_shingled, batch.columns[2:]), strict=True):
+                least = _least(len(x), len(y))
                 verdicts.append(min(len(x), len(y)) >= least and kept_shingles(x, y, least) >= least)
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(verdicts, pa.bool_())], ["a", "b", "alike"])
 
@@ -143,14 +157,60 @@ def alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         run, "a long, b long, alike boolean")
 
 
+def links_within(parts: list[np.ndarray], classes: np.ndarray, leads: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join the classes of texts, from comparing each leader with all texts of other classes.
+
+    Texts that a link has joined count as one class from then on. Only texts
+    that have enough of the leader's shingles in any order are aligned.
+    """
+    classes, sizes, out = classes.copy(), np.array([len(x) for x in parts]), []
+    for i in np.flatnonzero(leads).tolist():
+        others = np.flatnonzero((classes != classes[i]) & (np.minimum(sizes, sizes[i]) >= SIMILARITY * np.maximum(sizes, sizes[i]) - 1e-9))
+        if not len(others):
+            continue
+        own = np.sort(parts[i])
+        found = np.concatenate([parts[j] for j in others])
+        held = own[np.minimum(np.searchsorted(own, found), len(own) - 1)] == found
+        common = np.add.reduceat(held, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        for j, n in zip(others.tolist(), common.tolist(), strict=True):
+            least = _least(len(parts[i]), len(parts[j]))
+            if n >= least and classes[i] != classes[j] and kept_shingles(parts[i], parts[j], least) >= least:
+                out.append((i, j))
+                classes[classes == classes[j]] = classes[i]
+    return out
+
+
+def led_links(buckets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between each bucket's leaders and its members of other classes.
+
+    ``buckets`` has ``bucket``, ``members``, ``leaders`` (about how many lead), ``doc_id``, ``class_id`` and ``leads``. A large bucket is
+    cut into tiles of some leaders and some members, so no task holds all of it.
+    """
+    across, down = F.ceil(F.col("members") / TILE), F.ceil(F.col("leaders") / TILE)
+    place = F.xxhash64("doc_id")
+    whole = F.col("members") <= TILE  # the members hold their leaders then
+    members = buckets.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), down - 1)).alias("i"), F.pmod(place, across).alias("j"), "doc_id", "class_id", (F.col("leads") & whole).alias("leads"))
+    leaders = buckets.where(F.col("leads") & ~whole).select("bucket", F.pmod(place, down).alias("i"), F.explode(F.sequence(F.lit(0).cast("long"), across - 1)).alias("j"), "doc_id", "class_id", "leads")
+
+    def run(tile: pa.Table) -> pa.Table:
+        tile = tile.combine_chunks()
+        ids = tile["doc_id"].to_numpy()
+        parts = [x for column in tile["text"].chunks for x in _shingled(column)]
+        found = np.array(links_within(parts, tile["class_id"].to_numpy(), tile["leads"].to_numpy()), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
+
+    return members.union(leaders).join(_texts(docs, buckets), "doc_id").groupBy("bucket", "i", "j").applyInArrow(run, "a long, b long")
+
+
 def classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among the documents that links connect.
 
     Copies (texts with the same words) are set aside first and rejoin their
     representative at the end, so a large group of copies costs one row.
-    Every text is aligned with the smallest id of each sketch that it shares. Those without a link then try
-    another member of their sketches, the one that they meet most often, as long as such a turn finds links. So the
-    alignments grow with the number of texts, not of pairs; texts that are each unlike all members tried stay apart.
+    Every text is aligned with the smallest id of each sketch that it shares. Where a sketch then still holds several classes,
+    some of its texts lead: they are compared with all members of other classes and leave the sketch. More lead in each turn,
+    until no sketch holds two texts of different classes that have not been compared. So texts that are alike cost few
+    comparisons, as their classes soon merge; only texts that share a sketch but are not alike are all compared.
 
     Null and empty texts are copies of each other. Texts under five words are
     alike only if their words are equal. Rows without a doc_id are left out; a repeated
@@ -162,27 +222,23 @@ def classes(docs: DataFrame) -> DataFrame:
     own = prints.join(first.select(F.col("id").alias("doc_id"), F.col("digest").alias("of")), "doc_id").where("digest = of")
     buckets = own.select("doc_id", "n", F.explode("sketches").alias("bucket")).distinct()
     buckets = checkpoint(buckets)
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    buckets = checkpoint(buckets.join(sizes, "bucket"))
-    alone, links, turn = buckets, None, 0
+    heads = buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min(F.struct("doc_id", "n")).alias("head")).where("members > 1")
+    met = checkpoint(buckets.join(heads.select("bucket", "members", F.col("head.doc_id").alias("a"), F.col("head.n").alias("a_n")), "bucket").where("doc_id <> a"))
+    near = F.least("n", "a_n") >= SIMILARITY * F.greatest("n", "a_n")
+    links = checkpoint(alike(met.where(near).select("a", F.col("doc_id").alias("b")).distinct(), docs).where("alike").select("a", "b"))
+    joined = components(links)
+    left, leaders = met.where("members > 2").select("bucket", "doc_id"), LEADERS
     while True:
-        order = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("doc_id")
-        heads = buckets.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "n"), order).alias("head"))
-        met = alone.join(heads.select("bucket", F.col("head.doc_id").alias("a"), F.col("head.n").alias("a_n")), "bucket").where("doc_id <> a")
-        near = F.least("n", "a_n") >= SIMILARITY * F.greatest("n", "a_n")
-        pairs = met.where(near).groupBy("a", F.col("doc_id").alias("b")).count()
-        if turn:
-            pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
-        linked = checkpoint(alike(pairs.select("a", "b"), docs).where("alike").select("a", "b"))
-        if linked.isEmpty():
-            break
-        links = linked if links is None else links.union(linked)
-        alone = checkpoint(alone.join(linked.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_anti").where("members > 2"))
-        buckets = buckets.where("members > 2")  # the only pair of a bucket of two has been aligned
-        turn += 1
-    if links is None:
-        return copies.select("doc_id", F.col("id").alias("class_id"))
-    return copies.join(components(links), "id", "left").select("doc_id", F.coalesce("class_id", "id").alias("class_id"))
+        left = left.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("bucket", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+        mixed = left.groupBy("bucket").agg(F.count("*").alias("members"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
+        leads = F.pmod(F.xxhash64("doc_id", F.lit(leaders)), F.lit(1 << 20)) * F.col("members") < leaders * (1 << 20)
+        left = checkpoint(left.join(mixed.select("bucket", "members"), "bucket").select("*", F.least("members", F.lit(leaders)).alias("leaders"), leads.alias("leads")))
+        if left.isEmpty():
+            return copies.join(joined, "id", "left").select("doc_id", F.coalesce("class_id", "id").alias("class_id"))
+        links = checkpoint(led_links(left, docs))
+        if not links.isEmpty():
+            joined = components(links.union(joined.select("id", "class_id")))
+        left, leaders = left.where("not leads").select("bucket", "doc_id"), leaders * LEADERS
 
 
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:

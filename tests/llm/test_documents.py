@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm import decontamination, near_duplicates, personal_data, quality_rules
 from smeltery.llm.statistics import with_statistics
+from smeltery.llm.words import words
 
 
 def test_statistics(docs):
@@ -55,6 +56,30 @@ def test_near_duplicate_classes(docs, no_docs):
     assert near_duplicates.one_per_class(docs).columns == docs.columns
 
 
+def test_near_copies_that_differ_from_each_other(spark, monkeypatch):
+    """Edited copies of one text, most of them only just alike or unlike: every two that share a sketch and are alike are in one class."""
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 10**6, 200)
+    texts = []
+    for _ in range(120):
+        own = base.copy()
+        own[rng.choice(200, 4, replace=False)] = rng.integers(10**6, 10**7, 4)
+        texts.append(" ".join(f"w{x}" for x in own))
+    parts = [near_duplicates.shingles(words(np.frombuffer(t.encode(), np.uint8))[2]) for t in texts]
+    sketches = [set(near_duplicates.sketch(x).tolist()) for x in parts]
+    least = int(np.ceil(0.8 / 1.8 * 2 * 196 - 1e-9))
+    links = [(a, b) for a in range(120) for b in range(a) if sketches[a] & sketches[b] and near_duplicates.kept_shingles(parts[a], parts[b], least) >= least]
+    want = list(range(120))
+    for _ in want:
+        for a, b in links:
+            want[a] = want[b] = min(want[a], want[b])
+    monkeypatch.setattr(near_duplicates, "LEADERS", 4)  # several turns and tiles
+    monkeypatch.setattr(near_duplicates, "TILE", 8)
+    own = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.classes(own).collect()}
+    assert found == dict(enumerate(want))
+
+
 def test_leaks(spark, docs, no_docs):
     texts = {r.doc_id: r.text for r in docs.collect()}
     item = " ".join(texts[3].split(" ")[20:50])
