@@ -93,6 +93,19 @@ def test_leaks(spark, docs, no_docs):
     assert decontamination.leaks(no_docs, benchmark).count() == 0
 
 
+def test_reworded_leaks_at_all_offsets(spark):
+    """An invented item of 59 words, with a fifth to a third of them changed, begins at every place of a step."""
+    rng = np.random.default_rng(4)
+    item, texts = [f"w{x}" for x in rng.integers(0, 3000, 59)], []
+    for i in range(96):
+        own = np.array(item, object)
+        own[rng.choice(51, (11, 15, 19)[i % 3], replace=False)] = "other"  # the answer, its last eight words, stays
+        texts.append(" ".join([*(f"w{x}" for x in rng.integers(0, 3000, 40 + i // 3)), *own, *(f"w{x}" for x in rng.integers(0, 3000, 90))]))
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark)
+    assert sorted(r.doc_id for r in found.collect()) == list(range(96))
+
+
 # Personal data made up for the test.
 PERSONAL = ["a@b.c_d@e.f x@y x@y.z.", "1.2.3.4.5.6.7.8 300.1.1.1 99999999999.1.1.1", "+1 (017) 555-7713 +12 ++49 123 456 789-", "4111 1111 1111 1111, 4111111111111112",
             "é😀 a@b.co 4111-1111-1111-1111", "a" * 300 + "@b.com " + "1" * 400, None, ""]
