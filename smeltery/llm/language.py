@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.llm.sampling import about
+from smeltery.llm.sampling import about_each
 from smeltery.llm.words import chunks, ended
 
 # Bytes told apart: the most frequent ones of the texts learned from, folded to lower case. Others count as one.
@@ -55,8 +55,8 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
 
 
 def learn(docs: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Languages, the symbol of every byte, and the code lengths, from about ``rows`` texts with a language."""
-    some = about(docs.where("lang is not null"), rows).select(F.col("lang").cast("string").alias("lang"), ended("text").alias("text"))
+    """Languages, the symbol of every byte, and the code lengths, from about ``rows`` texts with a language, more if some languages are rare."""
+    some = about_each(docs.where("lang is not null"), "lang", rows).select(F.col("lang").cast("string").alias("lang"), ended("text").alias("text"))
 
     def bytes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(256, np.int64)

@@ -10,7 +10,7 @@ transition matrix, and a text costs as many steps as it has words with evidence.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.llm.boosting import Trees, fit
+from smeltery.llm.sampling import about_each
 from smeltery.llm.words import chunks, ended, signed, words
 
 SAMPLE_ROWS = 8000
@@ -89,8 +90,8 @@ class Chain:
         return np.array(out)
 
 
-def _likelihood(weights: np.ndarray, x: np.ndarray, y: np.ndarray, mask: np.ndarray) -> float:
-    """Mean log-probability of the labels of windows of words, all windows taking a step at once."""
+def _likelihood(weights: np.ndarray, x: np.ndarray, y: np.ndarray, mask: np.ndarray, times: np.ndarray) -> float:
+    """Mean log-probability of the labels of windows of words, each counted ``times``, all windows taking a step at once."""
     move = np.array([[weights[3], 0.0], [0.0, weights[4]]])
     emit = (weights[0] + x @ weights[1:3]) * mask
     path, free = emit[:, 0] * y[:, 0], np.stack([np.zeros(len(x)), emit[:, 0]], 1)
@@ -100,12 +101,12 @@ def _likelihood(weights: np.ndarray, x: np.ndarray, y: np.ndarray, mask: np.ndar
         ahead = np.logaddexp(free[:, :1] + move[0], free[:, 1:] + move[1])
         ahead[:, 1] += emit[:, t]
         free = np.where(on[:, None] > 0, ahead, free)
-    return float((path - np.logaddexp(free[:, 0], free[:, 1])).mean()) - 1e-3 * float(weights @ weights)
+    return float(np.average(path - np.logaddexp(free[:, 0], free[:, 1]), weights=times)) - 1e-3 * float(weights @ weights)
 
 
-def train(texts: list[tuple[Text, int]], window: int = 12) -> Chain:
-    """Fit the chain to tokens: evidence in a toxic text is a toxic token, all else is clean."""
-    x, y, mask = [], [], []
+def train(texts: list[tuple[Text, int]], stands_for: dict[int, float], window: int = 12) -> Chain:
+    """Fit the chain to tokens: evidence in a toxic text is a toxic token, all else is clean. A text ``stands_for`` so many of its label."""
+    x, y, mask, times = [], [], [], []
     for text, toxic in texts:
         for at in text.at[::max(1, len(text.at) // 4)][:4].tolist():
             begin = max(0, min(at - window // 2, text.n - window))
@@ -116,9 +117,10 @@ def train(texts: list[tuple[Text, int]], window: int = 12) -> Chain:
             x.append(a)
             y.append(b)
             mask.append((np.arange(window) + begin < text.n).astype(float))
+            times.append(stands_for[toxic])
     weights, step, last = np.array([-2.0, 0.5, 0.5, 0.5, 0.5]), np.full(5, 0.2), np.zeros(5)
     if x:
-        data = np.stack(x), np.stack(y), np.stack(mask)
+        data = np.stack(x), np.stack(y), np.stack(mask), np.array(times)
         for _ in range(50):  # each weight has a stride of its own that grows while its slope keeps its sign
             slope = np.array([_likelihood(weights + d, *data) - _likelihood(weights - d, *data) for d in 1e-4 * np.eye(5)])
             step = np.clip(np.where(slope * last >= 0, step * 1.2, step * 0.5), 1e-3, 1)
@@ -141,8 +143,9 @@ def _summary(text: Text, marginals: np.ndarray) -> list[float]:
 
 
 def learn(docs: DataFrame, labelled: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[tuple[Evidence, Evidence], Chain, Trees]:
-    """Evidence, chain and the score's trees from at most ``rows`` labelled documents, chosen by a hash of the id."""
-    known = labelled.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(rows)
+    """Evidence, chain and the score's trees from about ``rows`` labelled documents, chosen by a hash of the id, more if a label is rare."""
+    labelled = labelled.where("toxic is not null").select("doc_id", "toxic")
+    known = about_each(labelled, "toxic", rows)
     some = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"), ended("text").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,6 +162,7 @@ def learn(docs: DataFrame, labelled: DataFrame, rows: int = SAMPLE_ROWS) -> tupl
                                                       pa.array(np.bincount(at, 1 - label, len(values)).astype(np.int64))], ["kind", "hash", "toxic", "clean"])
 
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    stands_for = {r.toxic: r["count"] / max(sizes.get(r.toxic, 0), 1) for r in labelled.groupBy("toxic").count().collect()}
     ratio = (F.col("toxic") / max(sizes.get(1, 0), 1)) / ((F.col("clean") + 0.5) / max(sizes.get(0, 0), 1))
     found = some.mapInArrow(count, "kind long, hash long, toxic long, clean long").groupBy("kind", "hash").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     found = found.where((F.col("toxic") >= LEAST_DOCUMENTS) & (ratio >= LEAST_RATIO)).select("kind", "hash", F.log(ratio).alias("ratio")).collect()
@@ -179,9 +183,10 @@ def learn(docs: DataFrame, labelled: DataFrame, rows: int = SAMPLE_ROWS) -> tupl
 
     rows_ = sorted(some.mapInArrow(read, "doc_id long, toxic long, n long, at array<long>, ratios array<double>").collect())
     texts = [(Text(np.array(r["at"], np.int64), np.array(r.ratios).reshape(-1, 2), r.n), r.toxic) for r in rows_]
-    chain = train(texts)
+    chain = train(texts, stands_for)
     table = np.array([_summary(t, chain.marginals(t)) for t, _ in texts]).reshape(-1, 6)
-    return evidence, chain, fit(table, np.array([toxic for _, toxic in texts]), trees=40, smoothing=5.0)
+    trees = fit(table, np.array([toxic for _, toxic in texts]), trees=40, smoothing=5.0)
+    return evidence, chain, replace(trees, base=trees.base + float(np.log(stands_for.get(1, 1) / stands_for.get(0, 1))))
 
 
 def scored(docs: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -44,6 +44,15 @@ def test_toxicity(spark, folder, docs):
     assert toxicity.scored(docs, none).where("size(spans) > 0").count() == 0
 
 
+def test_rare_classes_are_learned(spark):
+    """Invented texts, of which 1 in 500 is in another language and toxic."""
+    rows = [(i, "zorg blix quum vrax " * 5 if i % 500 == 7 else "the words of a plain text " * 5, "xx" if i % 500 == 7 else "en", int(i % 500 == 7)) for i in range(4000)]
+    own = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    assert language.learn(own, 200)[0] == ["en", "xx"]
+    evidence, _, _ = toxicity.learn(own, own, 200)
+    assert len(evidence[0].hashes) == 4
+
+
 def test_pieces(docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE), "rb") as file:
         library = sentencepiece.SentencePieceProcessor(model_proto=file.read())
