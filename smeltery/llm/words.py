@@ -7,6 +7,7 @@ prefix sums, so no Python object is made per word.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -94,9 +95,36 @@ def _piece(data: np.ndarray, prefix: int) -> list[np.ndarray]:
     return out
 
 
-def hash_of(word: str, prefix: int = 0) -> int:
-    """The hash that `words` gives to one word, or to its first ``prefix`` bytes."""
-    return int(words(np.frombuffer(word.encode(), np.uint8), prefix)[3 if prefix else 2][0])
+def _crc_table() -> np.ndarray:
+    """Effect of each byte value on a CRC-32 register."""
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = np.where(table & 1, table >> 1 ^ np.uint32(0xEDB88320), table >> 1).astype(np.uint32)
+    return table
+
+
+_CRC_TABLE = _crc_table()
+# Longer byte runs are rare and hashed one at a time.
+_CRC_TOGETHER = 64
+
+
+def crc32(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+    """Unsigned CRC-32 of many runs of bytes; ``before`` holds the CRC-32 of what stands before each run."""
+    before = np.zeros(len(starts), np.uint32) if before is None else before
+    sizes = np.minimum(ends - starts, _CRC_TOGETHER + 1).astype(np.uint16)
+    order = np.argsort(_CRC_TOGETHER + 1 - sizes, kind="stable")
+    first, register = starts[order], ~before[order]
+    longer = len(sizes) - np.cumsum(np.bincount(sizes, minlength=_CRC_TOGETHER + 2))
+    for at in range(_CRC_TOGETHER):
+        n = int(longer[at])
+        if not n:
+            break
+        register[:n] = _CRC_TABLE[(register[:n] ^ data[first[:n] + at]) & 255] ^ register[:n] >> 8
+    out = np.empty(len(starts), np.uint32)
+    out[order] = ~register
+    for i in np.flatnonzero(sizes > _CRC_TOGETHER).tolist():
+        out[i] = zlib.crc32(data[starts[i]:ends[i]], int(before[i]))
+    return out
 
 
 def signed(x: np.ndarray) -> np.ndarray:
