@@ -83,15 +83,26 @@ def words(data: np.ndarray, prefix: int = 0) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which `between` hashes any run of bytes; for at most ``CHUNK_BYTES`` bytes."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * _POWER[:len(data)], out=sums[1:])
+    return sums
+
+
+def between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of bytes from ``starts`` to before ``ends``."""
+    return mix((sums[ends] - sums[starts]) * _INVERSE[starts])
+
+
 def _piece(data: np.ndarray, prefix: int) -> list[np.ndarray]:
     folded = _FOLDED[data]
     edges = np.flatnonzero(np.diff((folded != 0).view(np.int8), prepend=np.int8(0), append=np.int8(0)))
     starts, ends = edges[::2], edges[1::2]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[folded] * _POWER[:len(data)], out=sums[1:])
-    out = [starts, ends, mix((sums[ends] - sums[starts]) * _INVERSE[starts])]
+    sums = prefix_sums(folded)
+    out = [starts, ends, between(sums, starts, ends)]
     if prefix:
-        out.append(mix((sums[np.minimum(ends, starts + prefix)] - sums[starts]) * _INVERSE[starts]))
+        out.append(between(sums, starts, np.minimum(ends, starts + prefix)))
     return out
 
 
