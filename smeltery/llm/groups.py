@@ -34,3 +34,12 @@ def _bounds(rows: pa.Table, keys: int) -> np.ndarray:
     for column in rows.columns[:keys]:
         new |= pc.not_equal(column.slice(1), column.slice(0, len(rows) - 1)).to_numpy(zero_copy_only=False)
     return np.concatenate([[0], np.flatnonzero(new) + 1, [len(rows)]])
+
+
+def parts(bounds: np.ndarray, sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """First row and end of runs of whole groups whose rows' ``sizes`` add up to ``limit`` at most; a larger group is a run of its own."""
+    total, group = np.concatenate([[0], np.cumsum(sizes)])[bounds], 0
+    while group < len(bounds) - 1:
+        last = max(group + 1, int(np.searchsorted(total, total[group] + limit, "right")) - 1)
+        yield int(bounds[group]), int(bounds[last])
+        group = last

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.llm.groups import whole_groups
+from smeltery.llm.groups import parts, whole_groups
 from smeltery.llm.words import CHUNK_BYTES, between, chunks, prefix_sums, signed
 from smeltery.session import checkpoint
 
@@ -161,18 +161,20 @@ def sorted_repeats(cut: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Repeats among the sections of each seed, by suffix order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _ in whole_groups(batches, 1, SORTED_BYTES // 2):
-            section, offset, strings = _strings(rows)
-            data = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8)
-            begin = np.cumsum(strings + length - 1) - (strings + length - 1)
-            starts = begin[section] + offset
-            copy = earlier_copies(data, starts, length)
-            repeated = np.zeros(len(data), bool)
-            repeated[starts[copy >= 0]] = True
-            if not keep_first:
-                repeated[copy[copy >= 0]] = True
-            hit = repeated[starts]
-            yield _found(rows, section[hit], offset[hit])
+        for table, bounds in whole_groups(batches, 1):
+            for first, last in parts(bounds, table["strings"].to_numpy() + length, SORTED_BYTES):
+                rows = table.slice(first, last - first)
+                section, offset, strings = _strings(rows)
+                data = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8)
+                begin = np.cumsum(strings + length - 1) - (strings + length - 1)
+                starts = begin[section] + offset
+                copy = earlier_copies(data, starts, length)
+                repeated = np.zeros(len(data), bool)
+                repeated[starts[copy >= 0]] = True
+                if not keep_first:
+                    repeated[copy[copy >= 0]] = True
+                hit = repeated[starts]
+                yield _found(rows, section[hit], offset[hit])
 
     order = ["seed", *_PLACE, "start"]
     return cut.select(*order, "strings", "bytes").repartition("seed").sortWithinPartitions(*order).mapInArrow(run, "doc_id long, version int, start long, strings long")
@@ -211,12 +213,12 @@ def _cut(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
             row, flat = pc.list_parent_indices(cuts), cuts.flatten()
             begin, strings = (flat.field(i).to_numpy() for i in (0, 1))
             texts = batch.column(2).cast(pa.binary())
-            parts, last, own = [], -1, b""
+            found, last, own = [], -1, b""
             for i, a, b in zip(row.to_pylist(), begin.tolist(), (begin + strings + length - 1).tolist(), strict=True):
                 if i != last:
                     last, own = i, texts[i].as_py()
-                parts.append(own[a:b])
-            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(row) for c in (0, 1)), *(flat.field(i) for i in range(4)), pa.array(parts, pa.binary())], [*_PLACE, "start", "strings", "seed", "common", "bytes"])
+                found.append(own[a:b])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(row) for c in (0, 1)), *(flat.field(i) for i in range(4)), pa.array(found, pa.binary())], [*_PLACE, "start", "strings", "seed", "common", "bytes"])
 
     return texts.join(lists, _PLACE).select(*_PLACE, "text", "cuts").mapInArrow(run, "doc_id long, version int, start long, strings long, seed long, common boolean, bytes binary")
 
