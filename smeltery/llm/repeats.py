@@ -237,7 +237,7 @@ def repeated_strings(texts: DataFrame, length: int = LENGTH, keep_first: bool =
     whole = (copies.where(place != F.col("first")) if keep_first else copies).select(*_PLACE, "start", "strings")
     unlike = bodies.groupBy("seed").agg(F.count("*").alias("n"), F.sum(F.col("first.strings") + length).alias("size"), F.max("twice").alias("twice")).where("n > 1 or twice")
     wanted = bodies.select("seed", "first.*").join(unlike.select("seed", (F.col("size") > SORTED_BYTES).alias("common")), "seed")
-    cut = checkpoint(_cut(texts, wanted, length))
+    cut = _cut(texts, wanted, length)
     return whole.union(sorted_repeats(cut.where("not common"), length, keep_first)).union(counted_repeats(cut.where("common"), length, keep_first))
 
 
@@ -249,8 +249,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fa
     documents. A null text is empty. Each row is a document of its own; rows with the same id and text lose the
     same bytes, and with ``keep_first`` count as one. An empty table gives an empty result.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.hash("text").alias("version"), F.coalesce("text", F.lit("")).alias("text"), F.col("doc_id").isNull().alias("nameless"))
-    spans = repeated_strings(texts.drop("nameless"), length, keep_first).groupBy(*_PLACE).agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
+    # The version is a hash of the text, and odd if there is no doc_id. All joins take the same columns of the texts, so Spark deals the texts once.
+    version = F.hash("text").bitwiseAND(-2).bitwiseOR(F.col("doc_id").isNull().cast("int"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), version.alias("version"), F.coalesce("text", F.lit("")).alias("text"))
+    spans = repeated_strings(texts, length, keep_first).groupBy(*_PLACE).agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,7 +273,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fa
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(np.array(sizes, np.int64) - left), pa.array(counts, pa.int64())],
                                              ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return texts.join(spans, _PLACE, "left").select(F.when(~F.col("nameless"), F.col("doc_id")).alias("doc_id"), "text", "spans").mapInArrow(
+    return texts.join(spans, _PLACE, "left").select(F.when(F.col("version") % 2 == 0, F.col("doc_id")).alias("doc_id"), "text", "spans").mapInArrow(
         run, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
