@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,6 +131,33 @@ def delete_keys(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataF
     return target.join(k, keys, "left_anti")
 
 
+def apply_changes(target: DataFrame, changes: DataFrame, keys: list[str], order: list | None = None,
+                  action: str = "action") -> DataFrame:
+    """Apply a change log to ``target``: deletes first, then updates and inserts.
+
+    Only the last change of a key by ``order`` counts, so a log may span
+    several revisions. ``action`` is ``insert``, ``update`` or ``delete``."""
+    last = keep_last(changes, keys, order) if order else changes
+    kept = delete_keys(target, last.filter(F.col(action) == "delete"), keys)
+    return upsert_update_insert(kept, last.filter(F.col(action) != "delete").select(*target.columns), keys)
+
+
+def change_log(versions: DataFrame, keys: list[str], as_of: str, present: str, value: str) -> DataFrame:
+    """Inserts, updates and deletes between successive versions of keyed rows.
+
+    ``versions`` holds, per key and time ``as_of``, whether the row is then
+    ``present`` and its ``value``; a NULL value equals only NULL, and numbers
+    are compared to 6 places. Adds ``action``, ``old`` and ``new``."""
+    w = Window.partitionBy(*keys).orderBy(as_of)
+    had, old = F.coalesce(F.lag(present).over(w), F.lit(False)), F.lag(value).over(w)
+    v = versions.withColumn("__had", had).withColumn("__old", old)
+    has, had = F.col(present), F.col("__had")
+    action = (F.when(has & ~had, F.lit("insert")).when(had & ~has, F.lit("delete"))
+              .when(has & had & ~F.round(value, 6).eqNullSafe(F.round("__old", 6)), F.lit("update")))
+    return (v.select(*keys, as_of, action.alias("action"), F.when(had, F.col("__old")).alias("old"),
+                     F.when(has, F.col(value)).alias("new")).filter(F.col("action").isNotNull()))
+
+
 def metric_points(df: DataFrame, measurement: str, plant_time: str, tags: list[str],
                   fields: dict[str, str], carry: list[str] | None = None) -> DataFrame:
     """Wide rows as time-series points: UTC time, string tags and the non-NULL

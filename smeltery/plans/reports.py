@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.calendar import (parse_day_first, plant_to_utc, received_clock_minutes)
 from smeltery.functions.text import collapse_space, label_key, number_from_text, shortest_decimal, trim_all
-from smeltery.operators.layout import (SHEET_REV, cell_number, cut_at_gap, header_by_labels,
+from smeltery.operators.layout import (SHEET_REV, cell_number, cut_at_gap, header_by_labels, label_norm,
                                        numbered_duplicates, row_cells, sheet_revisions)
 from smeltery.sources.tables import read_table
 
@@ -376,20 +376,27 @@ def missing_headers(headers: DataFrame) -> DataFrame:
 
 
 def stock_section(cells: DataFrame) -> DataFrame:
-    """Material and stock rows between the header and the sinter plant row."""
-    h = stock_headers(cells).filter(F.col("header_row").isNotNull())
-    c = cells.join(h, SHEET_REV)
-    part = c.filter(F.col("col") == F.col("particulars_col"))
-    ends = (part.filter((F.col("row") > F.col("header_row")) & F.lower("text").contains("sinter plant"))
-            .groupBy(*SHEET_REV).agg(F.min("row").alias("end_row")))
-    labels = (part.join(ends, SHEET_REV, "left")
-              .filter((F.col("row") > F.col("header_row")) &
-                      (F.col("end_row").isNull() | (F.col("row") < F.col("end_row"))))
-              .select(*SHEET_REV, "row", trim_all("text").alias("label"))
-              .filter(F.col("label").isNotNull() & (F.col("label") != "")))
-    stock = c.filter(F.col("col") == F.col("stock_col")).select(
-        *SHEET_REV, "row", cell_number().alias("stock_num"), F.col("text").alias("stock_text"))
-    return labels.join(stock, [*SHEET_REV, "row"], "left")
+    """Material and stock rows between the header and the sinter plant row,
+    with the sheet's report time.
+
+    Header, end and time are windows over the sheet revision, so the cells
+    are shuffled once."""
+    sheet, line = Window.partitionBy(*SHEET_REV), Window.partitionBy(*SHEET_REV, "row")
+    text = F.when(F.col("row") <= 20, label_norm("text"))
+    c = cells.repartition(*SHEET_REV).withColumn("__p", F.min(F.when(text.contains("particulars"), F.col("col"))).over(line)) \
+        .withColumn("__s", F.min(F.when(text.contains("physical stock"), F.col("col"))).over(line))
+    both = F.col("__p").isNotNull() & F.col("__s").isNotNull()
+    c = c.withColumn("__h", F.min(F.when(both, F.struct("row", F.col("__p").alias("p"), F.col("__s").alias("s")))).over(sheet)) \
+        .withColumn("__t", F.min(F.when(_is_report_time(), F.struct("row", "col", "ts"))).over(sheet)) \
+        .filter((F.col("row") > F.col("__h.row")) & F.col("col").isin(F.col("__h.p"), F.col("__h.s")))
+    label = F.when(F.col("col") == F.col("__h.p"), F.col("text"))
+    end = F.min(F.when(F.lower(label).contains("sinter plant"), F.col("row"))).over(sheet)
+    c = c.withColumn("__end", end).filter(F.col("__end").isNull() | (F.col("row") < F.col("__end")))
+    in_stock = F.col("col") == F.col("__h.s")
+    rows = c.groupBy(*SHEET_REV, "row").agg(
+        F.max(trim_all(label)).alias("label"), F.max(F.when(in_stock, cell_number())).alias("stock_num"),
+        F.max(F.when(in_stock, F.col("text"))).alias("stock_text"), F.max("__t.ts").alias("__ts"))
+    return rows.filter(F.col("label") != "").withColumn("report_time", F.coalesce("__ts", _sheet_day())).drop("__ts")
 
 
 def section_until_marker(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -398,20 +405,26 @@ def section_until_marker(spark: SparkSession, base_dir: str) -> DataFrame:
     return s.select("workbook", "workbook_mtime", "sheet", "row", "label", "stock_num", "stock_text")
 
 
+def _is_report_time() -> F.Column:
+    """A plausible datetime cell in the top rows."""
+    return (F.col("row") <= 8) & (F.col("kind") == "datetime") & F.year("ts").between(2000, 2100)
+
+
+def _sheet_day() -> F.Column:
+    """Midnight of the day that a sheet ``dd.MM`` of a monthly workbook is named for."""
+    name = trim_all("sheet")
+    yy = F.regexp_extract("workbook", r"([A-Za-z]{3})'(\d{2})", 2)
+    return F.when(name.rlike(r"^\d{2}\.\d{2}$") & (yy != ""),
+                  F.make_date(F.lit(2000) + yy.cast("int"), F.substring(name, 4, 2).cast("int"),
+                              F.substring(name, 1, 2).cast("int"))).cast("timestamp_ntz")
+
+
 def report_times(cells: DataFrame) -> DataFrame:
     """Report time per stock sheet revision: first plausible datetime cell in
     the top rows, else the sheet's day at midnight."""
-    dt = cells.filter((F.col("row") <= 8) & (F.col("kind") == "datetime") &
-                      F.year("ts").between(2000, 2100))
-    first = dt.groupBy(*SHEET_REV).agg(F.min_by("ts", F.struct("row", "col")).alias("cell_time"))
-    name = trim_all("sheet")
-    mon = F.regexp_extract("workbook", r"([A-Za-z]{3})'(\d{2})", 1)
-    yy = F.regexp_extract("workbook", r"([A-Za-z]{3})'(\d{2})", 2)
-    day = F.when(name.rlike(r"^\d{2}\.\d{2}$") & (yy != ""),
-                 F.make_date(F.lit(2000) + yy.cast("int"), F.substring(name, 4, 2).cast("int"),
-                             F.substring(name, 1, 2).cast("int")))
+    first = cells.filter(_is_report_time()).groupBy(*SHEET_REV).agg(F.min_by("ts", F.struct("row", "col")).alias("cell_time"))
     revs = sheet_revisions(cells).join(first, SHEET_REV, "left")
-    return revs.select(*SHEET_REV, F.coalesce("cell_time", day.cast("timestamp_ntz")).alias("report_time"),
+    return revs.select(*SHEET_REV, F.coalesce("cell_time", _sheet_day()).alias("report_time"),
                        F.col("cell_time").isNotNull().alias("from_cell"))
 
 
@@ -490,14 +503,13 @@ def stock_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     cells = _cells(spark, base_dir, BULK_STOCK)
     sec = stock_section(cells).filter(F.col("stock_num").isNotNull())
     al = resolve_aliases(sec).filter(F.col("report_key").isNotNull())
-    j = sec.join(al, "label").join(report_times(cells), SHEET_REV)
-    per = j.groupBy("site", "report_time", "report_key").agg(F.sum("stock_num").alias("s"))
+    per = sec.join(al, "label").groupBy("site", "report_time", "report_key").agg(F.sum("stock_num").alias("s"))
     return per.groupBy("site", "report_time").agg(
         F.map_from_entries(F.collect_list(F.struct("report_key", "s"))).alias("stocks"))
 
 
-def yard_stock(cells: DataFrame) -> DataFrame:
-    """Sinter yard stock per site and day from monthly cross-tab sheets."""
+def yard_days(cells: DataFrame) -> DataFrame:
+    """Sinter yard stock per day of every monthly cross-tab sheet revision."""
     name = F.upper(trim_all("sheet"))
     m_re = r"^([A-Z]+)[- ](\d{4})$"
     mname = F.regexp_extract(name, m_re, 1)
@@ -521,13 +533,17 @@ def yard_stock(cells: DataFrame) -> DataFrame:
     stock = top.select(*SHEET_REV, F.col("row").alias("stock_row"), "col", "kind", "num")
     j = days.join(stock, [*SHEET_REV, "stock_row", "col"], "left")
     is_num = F.col("kind") == "number"
-    out = j.select("site", "workbook_mtime", "workbook", "sheet",
-                   F.date_add("month_start", F.col("d") - 1).alias("date"),
-                   F.when(is_num & (F.col("num") > 0), F.col("num")).alias("stock_mt"),
-                   (~F.coalesce(is_num & (F.col("num") > 0), F.lit(False))).alias("retract"))
+    return j.select("site", "workbook_mtime", "workbook", "sheet",
+                    F.date_add("month_start", F.col("d") - 1).alias("date"),
+                    F.when(is_num & (F.col("num") > 0), F.col("num")).alias("stock_mt"),
+                    (~F.coalesce(is_num & (F.col("num") > 0), F.lit(False))).alias("retract"))
+
+
+def yard_stock(cells: DataFrame) -> DataFrame:
+    """Sinter yard stock per site and day, as last reported."""
     w = Window.partitionBy("site", "date").orderBy(F.desc("workbook_mtime"), F.desc("workbook"), F.desc("sheet"))
-    return out.withColumn("__r", F.row_number().over(w)).filter("__r = 1").select("site", "date", "stock_mt",
-                                                                                   "retract")
+    return yard_days(cells).withColumn("__r", F.row_number().over(w)).filter("__r = 1").select(
+        "site", "date", "stock_mt", "retract")
 
 
 def crosstab_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -545,30 +561,45 @@ def stock_retractions(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("date").cast("timestamp_ntz").alias("date_time")).distinct()
 
 
-def bulk_stock_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def active_materials_of(materials: DataFrame) -> DataFrame:
+    """Master rows of materials in use; an unset flag counts as active."""
+    return materials.filter(F.coalesce("is_active", F.lit(True)))
+
+
+def stock_by_revision(cells: DataFrame, materials: DataFrame) -> DataFrame:
+    """Tonnes per material and report time in each stock sheet revision."""
+    sec = stock_section(cells).filter(F.col("stock_num").isNotNull())
+    al = resolve_aliases(sec).filter(F.col("report_key").isNotNull())
+    codes = resolve_codes(al, active_materials_of(materials)).filter(F.col("material_code").isNotNull())
+    return sec.join(codes.select("label", "material_code"), "label").groupBy(
+        *SHEET_REV, "material_code", F.col("report_time").alias("date_time")).agg(F.sum("stock_num").alias("stock_mt"))
+
+
+def bulk_stock_rows(spark: SparkSession, base_dir: str, cells: DataFrame | None = None) -> DataFrame:
     """Bulk stock per site, material and report time, before sink rules."""
-    cells = _cells(spark, base_dir, BULK_STOCK)
+    cells = (read_table(spark, base_dir, "sheet_cells") if cells is None else cells).filter(F.col("workbook").contains(BULK_STOCK))
     w = Window.partitionBy("site", "workbook", "sheet")
     cells = cells.withColumn("__latest", F.max("workbook_mtime").over(w)) \
         .filter(F.col("workbook_mtime") == F.col("__latest")).drop("__latest")
-    sec = stock_section(cells).filter(F.col("stock_num").isNotNull())
-    al = resolve_aliases(sec)
-    codes = resolve_codes(al.filter(F.col("report_key").isNotNull()).select("report_key", "db_code").distinct(),
-                          read_table(spark, base_dir, "materials"))
-    lab = al.join(codes, ["report_key", "db_code"]).filter(F.col("material_code").isNotNull())
-    j = sec.join(lab, "label").join(report_times(cells), SHEET_REV)
-    return j.groupBy("site", "material_code", F.col("report_time").alias("date_time")).agg(
-        F.sum("stock_num").alias("stock_mt"))
-
-
-def material_stock_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tonnes per material and report time: bulk stock plus sinter yard."""
-    bulk = bulk_stock_rows(spark, base_dir).withColumn(
+    per_sheet = stock_by_revision(cells, read_table(spark, base_dir, "materials"))
+    return per_sheet.groupBy("site", "material_code", "date_time").agg(F.sum("stock_mt").alias("stock_mt"))
+
+
+def as_yard_material(yard: DataFrame, materials: DataFrame) -> DataFrame:
+    """Yard stock as the sinter material, if that is active."""
+    known = active_materials_of(materials).select(F.lower("material_code").alias("material_code")).distinct()
+    return (yard.withColumn("material_code", F.lit(SINTER_MATERIAL)).withColumn("date_time", F.col("date").cast("timestamp_ntz"))
+            .join(known, "material_code", "left_semi"))
+
+
+def material_stock_load(spark: SparkSession, base_dir: str, cells: DataFrame | None = None) -> DataFrame:
+    """Tonnes per material and report time: bulk stock plus sinter yard.
+    ``cells`` optionally replaces the stored cells, e.g. those up to some revision."""
+    cells = read_table(spark, base_dir, "sheet_cells") if cells is None else cells
+    bulk = bulk_stock_rows(spark, base_dir, cells).withColumn(
         "stock_mt", F.when(F.col("stock_mt") > 0, F.col("stock_mt")))
-    yard = yard_stock(_cells(spark, base_dir, SINTER_YARD)).filter(~F.col("retract")).select(
-        "site", F.lit(SINTER_MATERIAL).alias("material_code"), F.col("date").cast("timestamp_ntz").alias("date_time"),
-        "stock_mt")
-    return bulk.unionByName(yard)
+    yard = yard_stock(cells.filter(F.col("workbook").contains(SINTER_YARD))).filter(~F.col("retract"))
+    return bulk.unionByName(as_yard_material(yard, read_table(spark, base_dir, "materials")).select(*bulk.columns))
 
 
 def stock_consumption_balance(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -259,6 +259,8 @@ LEFT JOIN (SELECT lower(material_code) AS lk, min(material_code) AS code FROM ma
   ON m2.lk = regexp_replace(lower(coalesce(k.db_code, k.report_key)), '_mt$', '')
 """
 
+_ACTIVE_CODES = _CODES.replace("FROM materials", "FROM (SELECT * FROM materials WHERE coalesce(is_active, true))")
+
 RESOLVE_MATERIAL_CODE_SQL = f"""
 WITH c AS (SELECT * FROM sheet_cells WHERE contains(workbook, 'BULK STOCK')),
 h AS (SELECT * FROM ({_HEADERS}) WHERE header_row IS NOT NULL),
@@ -301,8 +303,8 @@ h AS (SELECT * FROM ({_HEADERS}) WHERE header_row IS NOT NULL),
 sec AS (SELECT * FROM ({_SECTION}) WHERE stock_num IS NOT NULL),
 a AS ({_ALIASES}),
 keys AS (SELECT DISTINCT report_key, db_code FROM a WHERE report_key IS NOT NULL),
-codes AS ({_CODES}),
-lab AS (SELECT a.label, codes.material_code FROM a JOIN codes USING (report_key, db_code)
+codes AS ({_ACTIVE_CODES}),
+lab AS (SELECT a.label, codes.material_code FROM a JOIN codes ON a.report_key = codes.report_key AND a.db_code IS NOT DISTINCT FROM codes.db_code
         WHERE codes.material_code IS NOT NULL),
 t AS ({_TIMES}),
 bulk AS (SELECT sec.site, lab.material_code, t.report_time AS date_time, sum(sec.stock_num) AS stock_mt
@@ -395,8 +397,8 @@ h AS (SELECT * FROM ({_HEADERS}) WHERE header_row IS NOT NULL),
 sec AS (SELECT * FROM ({_SECTION}) WHERE stock_num IS NOT NULL),
 a AS ({_ALIASES}),
 keys AS (SELECT DISTINCT report_key, db_code FROM a WHERE report_key IS NOT NULL),
-codes AS ({_CODES}),
-lab AS (SELECT a.label, codes.material_code FROM a JOIN codes USING (report_key, db_code)
+codes AS ({_ACTIVE_CODES}),
+lab AS (SELECT a.label, codes.material_code FROM a JOIN codes ON a.report_key = codes.report_key AND a.db_code IS NOT DISTINCT FROM codes.db_code
         WHERE codes.material_code IS NOT NULL),
 t AS ({_TIMES}),
 bulk AS (SELECT sec.site, lab.material_code, t.report_time AS date_time, sum(sec.stock_num) AS stock_mt
