@@ -425,7 +425,8 @@ def ash_field(header) -> F.Column:
 
 
 def ash_analysis_load(spark: SparkSession, base_dir: str, lab: DataFrame | None = None) -> DataFrame:
-    """Daily ash chemistry of coke, nut coke and coal per material type."""
+    """Daily ash chemistry of coke, nut coke and coal per material type, from
+    the sheets that the materials claim in each date's fiscal-year workbook."""
     lab = (_lab(spark, base_dir) if lab is None else lab).filter(F.col("workbook").contains("ASH LAB"))
     cells = current_cells(lab).withColumn("material_type", ash_type("sheet")) \
         .withColumn("field", ash_field("header")) \
@@ -436,7 +437,9 @@ def ash_analysis_load(spark: SparkSession, base_dir: str, lab: DataFrame | None
         *[F.max(F.when(F.col("field") == n, F.col("v"))).alias(n) for n in ASH_FIELDS])
     recs = recs.withColumn("date", sheet_date("date_cell", "date_text", ["dd.MM.yyyy", "dd.MM.yy", "dd-MM-yyyy",
                                                                          "dd/MM/yyyy"]))
-    recs = null_negative(recs.filter(F.col("date").isNotNull()), ASH_FIELDS).dropna(how="all", subset=ASH_FIELDS)
+    recs = recs.filter(F.col("date").isNotNull()).withColumn("year", fiscal_year("date")) \
+        .join(expected_ash_sheets(lab), ["site", "year", "material_type", "workbook", "sheet"], "left_semi")
+    recs = null_negative(recs, ASH_FIELDS).dropna(how="all", subset=ASH_FIELDS)
     return daily_mean(recs, ["site", "material_type", "date"], ASH_FIELDS)
 
 
@@ -512,12 +515,12 @@ def glob_regex(pattern: str) -> str:
                          for ch in pattern) + "$"
 
 
-def claim_sheets(sheets: DataFrame, patterns=None) -> DataFrame:
+def claim_sheets(sheets: DataFrame, patterns=None, keys: tuple[str, ...] = ("workbook",)) -> DataFrame:
     """Each material in turn claims the first unclaimed sheet (in key order)
     matching its pattern; greedy, per workbook, over the sorted sheet list."""
     patterns = patterns or ASH_PATTERNS
     keyed = sheets.withColumn("key", alnum_upper("sheet"))
-    per = keyed.groupBy("workbook").agg(F.array_sort(F.collect_set(F.struct("key", "sheet"))).alias("s"))
+    per = keyed.groupBy(*keys).agg(F.array_sort(F.collect_set(F.struct("key", "sheet"))).alias("s"))
     init = F.struct(F.array().cast("array<string>").alias("taken"),
                     F.array().cast("array<struct<material_type:string,sheet:string>>").alias("out"))
 
@@ -533,11 +536,42 @@ def claim_sheets(sheets: DataFrame, patterns=None) -> DataFrame:
     acc = init
     for name, pat in patterns:
         acc = step(name, glob_regex(pat))(acc)
-    return per.select("workbook", F.explode(acc["out"]).alias("c")).select(
-        "workbook", "c.material_type", "c.sheet")
+    return per.select(*keys, F.explode(acc["out"]).alias("c")).select(*keys, "c.material_type", "c.sheet")
 
 
 def sheet_by_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ash sheet claimed by each material in every ash workbook."""
     sheets = _lab(spark, base_dir).filter(F.col("workbook").contains("ASH LAB")).select("workbook", "sheet").distinct()
     return claim_sheets(sheets)
+
+
+# Claims inside the workbook of the expected fiscal year.
+EXPECTED_ASH_PATTERNS = [("coke", "*COKE*PROD*"), ("nutcoke", "*NUT*COKE*"), ("pci", "*PCI*")]
+
+
+def fiscal_year(date) -> F.Column:
+    """Year in which the date's fiscal year (April to March) begins."""
+    return F.year(F.add_months(date, -3))
+
+
+def expected_ash_sheets(lab: DataFrame, first: int = 2000, last: int = 2098) -> DataFrame:
+    """For each fiscal year, the sheet every ash material claims in the year's workbook.
+
+    The workbook is the last saved one named for the year, else the last saved one
+    of the site (``fallback``). Other workbooks are not looked into."""
+    sheets = lab.filter(F.col("workbook").contains("ASH LAB")).groupBy("site", "workbook", "sheet").agg(F.max("workbook_mtime").alias("saved"))
+    label = F.concat(F.lit("ashlab"), F.lpad((F.col("year") % 100).cast("string"), 2, "0"), F.lpad(((F.col("year") + 1) % 100).cast("string"), 2, "0"))
+    books = sheets.groupBy("site", "workbook").agg(F.max("saved").alias("saved")).withColumn("year", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    books = books.withColumn("named", alnum_lower("workbook").contains(label))
+    chosen = books.groupBy("site", "year").agg(F.max(F.struct("named", "saved", "workbook")).alias("b"))
+    claims = claim_sheets(sheets, EXPECTED_ASH_PATTERNS, ("site", "workbook"))
+    return chosen.select("site", "year", "b.workbook", (~F.col("b.named")).alias("fallback")).join(claims, ["site", "workbook"])
+
+
+def sheet_by_pattern_expected(spark: SparkSession, base_dir: str, start: str = "2025-04-01", end: str = "2026-06-30") -> DataFrame:
+    """Ash sheet of each material and run date in the workbook expected for its fiscal year."""
+    first, last = (int(d[:4]) - (d[5:7] < "04") for d in (start, end))
+    days = F.sequence(F.greatest(F.make_date("year", F.lit(4), F.lit(1)), F.lit(start).cast("date")),
+                      F.least(F.make_date(F.col("year") + 1, F.lit(3), F.lit(31)), F.lit(end).cast("date")))
+    return expected_ash_sheets(_lab(spark, base_dir), first, last).select(
+        "site", F.explode(days).alias("run_date"), "material_type", "workbook", "sheet", "fallback")

@@ -190,9 +190,8 @@ HOT_METAL_MARKERS = ["*", "NA", "na", "--", ""]
 ID_NULLS = ["", "nan", "nat", "none"]
 
 
-def hot_metal_analysis_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Metal and slag chemistry per cast; the last reading of a cast wins."""
-    cells = _cells(spark, base_dir, HOT_METAL)
+def hot_metal_readings(cells: DataFrame) -> DataFrame:
+    """Every dated sheet row of the latest hot-metal sheets, with or without a cast number; markers are NULL."""
     w = Window.partitionBy("site", "workbook", "sheet")
     cells = cells.withColumn("__latest", F.max("workbook_mtime").over(w)) \
         .filter(F.col("workbook_mtime") == F.col("__latest")).drop("__latest")
@@ -211,8 +210,12 @@ def hot_metal_analysis_load(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max(F.when(F.col("field") == "lab_sample_id", ident)).alias("lab_sample_id"),
         F.max(F.when(F.col("field") == "cast_no", ident)).alias("cast_no"),
         *[F.max(F.when(F.col("field") == f, value)).alias(f) for f in HOT_METAL_MEASURES])
-    j = wide.join(rows.select(*SHEET_REV, "row", "date_time"), [*SHEET_REV, "row"]) \
-        .filter(F.col("cast_no").isNotNull())
+    return wide.join(rows.select(*SHEET_REV, "row", "date_time"), [*SHEET_REV, "row"])
+
+
+def hot_metal_analysis_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metal and slag chemistry per cast; the last reading of a cast wins."""
+    j = hot_metal_readings(_cells(spark, base_dir, HOT_METAL)).filter(F.col("cast_no").isNotNull())
     wl = Window.partitionBy("site", "cast_no").orderBy(F.desc("workbook_mtime"), F.desc("sheet_idx"), F.desc("row"),
                                                        F.desc("workbook"))
     last = j.withColumn("__r", F.row_number().over(wl)).filter("__r = 1")
@@ -220,6 +223,32 @@ def hot_metal_analysis_load(spark: SparkSession, base_dir: str) -> DataFrame:
                        *[F.when(F.col(f) > 0, F.col(f)).alias(f) for f in HOT_METAL_MEASURES])
 
 
+def casts_by_run_date(readings: DataFrame, cells: DataFrame) -> DataFrame:
+    """Casts of each run date, from the sheets of its month and of the months around it.
+
+    A cast after midnight can be stored at the evening before and so belong to
+    a date whose month has another sheet. A month's sheet in a workbook is the first
+    that names it; a cast read twice keeps its last reading."""
+    tag = F.explode(F.regexp_extract_all(F.upper("sheet"), F.lit(f"((?:{'|'.join(MONTHS)})-[0-9]{{2}})"), F.lit(1)))
+    named = cells.groupBy("site", "workbook", "sheet").agg(F.max_by("sheet_idx", "workbook_mtime").alias("sheet_idx")).withColumn("tag", tag)
+    first = named.groupBy("site", "workbook", "tag").agg(F.min_by("sheet", F.struct("sheet_idx", "sheet")).alias("sheet"))
+    month = F.make_date(F.lit(2000) + F.right("tag", F.lit(2)).cast("int"), _month_number(F.left("tag", F.lit(3))), F.lit(1))
+    months = first.groupBy("site", "workbook", "sheet").agg(F.collect_set(month).alias("months"))
+    own = F.trunc("run_date", "month")
+    rows = readings.filter(F.col("cast_no").isNotNull() & F.col("date_time").isNotNull()).withColumn("run_date", F.to_date("date_time")) \
+        .join(months, ["site", "workbook", "sheet"]).filter(F.exists("months", lambda m: F.abs(F.months_between(m, own)) <= 1))
+    w = Window.partitionBy("site", "run_date", "cast_no").orderBy(*[F.desc(c) for c in ("workbook_mtime", "sheet_idx", "row", "workbook", "sheet")])
+    last = rows.withColumn("__r", F.row_number().over(w)).filter("__r = 1")
+    return last.withColumn("adjacent", ~F.array_contains("months", own))
+
+
+def hot_metal_month_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Casts of each run date and the sheet each was read from."""
+    cells = _cells(spark, base_dir, HOT_METAL)
+    return casts_by_run_date(hot_metal_readings(cells), cells).select(
+        "site", "run_date", "cast_no", "date_time", "workbook", "sheet", "row", "adjacent")
+
+
 # --- production ------------------------------------------------------------------
 
 def _production_labels(cells: DataFrame) -> DataFrame:
