@@ -130,3 +130,21 @@ def test_personal_data(spark, docs):
     assert clean[4] == "é😀 [EMAIL] [CARD]" and clean[6] is None and clean[7] == ""
     assert personal_data.redacted(docs).columns == docs.columns
     assert personal_data.redacted(docs).where(F.col("text").contains("[")).count() == 0
+
+
+def test_dotted_columns_and_repeated_rows(spark, docs):
+    """Columns with a dot survive every filter, and of rows with one doc_id one stays."""
+    some = docs.where("doc_id < 5").select("doc_id", "text", F.lit(1).alias("a.b"))
+    rows = some.union(some.where("doc_id = 3")).union(spark.createDataFrame([(None, "own text", 2)] * 2, some.schema))
+    kept = near_duplicates.one_per_class(rows)
+    assert kept.columns == some.columns and sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == [-1, -1, 0, 1, 2, 3, 4]
+    benchmark = spark.createDataFrame([(1, "nothing of this is said anywhere in any of them")], "item_id long, text string")
+    clean = decontamination.uncontaminated(rows, benchmark)
+    assert clean.columns == some.columns and clean.count() == rows.count()
+
+
+def test_mail_domain_of_many_parts(spark):
+    """An invented address whose domain has 100,000 parts is one span."""
+    text = "to a@b" + ".c" * 100_000 + " now"
+    row = personal_data.with_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).select("base.start", "base.end").first()
+    assert tuple(row) == ([3], [len(text) - 4])
