@@ -250,8 +250,8 @@ def one_per_class(docs: DataFrame) -> DataFrame:
     """The documents without those that have a near-duplicate with a smaller id.
 
     Of rows that share a doc_id, one stays. Rows without a doc_id all stay."""
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
     extra = classes(docs).where("doc_id <> class_id").select("doc_id")
-    first = docs.join(repeated, "doc_id", "left_semi").join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return docs.join(extra.union(repeated), "doc_id", "left_anti").select(columns).union(first.select(columns))
+    # Dropping repeated ids needs the partitioning that the join has, so the texts are dealt once.
+    nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).alias("nameless")
+    rows = docs.select("doc_id", nameless, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return rows.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id", "nameless"]).select("row.*")
