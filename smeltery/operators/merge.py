@@ -196,28 +196,6 @@ def line_protocol(points: DataFrame) -> Column:
     return F.concat_ws(" ", F.concat_ws(",", esc(F.col("measurement")), tags), fields, ns.cast("string"))
 
 
-def merge_batches(batches: DataFrame, updates: DataFrame, key: str = "import_batch_id") -> DataFrame:
-    """Apply import-batch updates: given values replace old ones, NULL counts
-    keep the old ones, and metadata maps are merged."""
-    u = updates.select(*[F.col(c).alias(f"__u_{c}") if c != key else F.col(c) for c in updates.columns],
-                       F.lit(True).alias("__hit"))
-    j = batches.join(u, key, "full")
-    cols = []
-    for c in batches.columns:
-        if c == key:
-            cols.append(F.col(c))
-        elif f"__u_{c}" in j.columns:
-            if c == "metadata":
-                empty = F.create_map().cast("map<string,string>")
-                cols.append(F.map_zip_with(F.coalesce(F.col(c), empty), F.coalesce(F.col(f"__u_{c}"), empty),
-                                           lambda k, old, new: F.coalesce(new, old)).alias(c))
-            else:
-                cols.append(F.coalesce(F.col(f"__u_{c}"), F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return j.select(*cols)
-
-
 def merge_latest(current: DataFrame, changes: DataFrame, keys: list[str], order: list) -> DataFrame:
     """Keyed merge where the row that is latest by ``order`` wins, whichever
     side it comes from, so replays and late arrivals never regress a key."""
