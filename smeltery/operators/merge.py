@@ -172,15 +172,12 @@ def metric_points(df: DataFrame, measurement: str, plant_time: str, tags: list[s
             .filter(F.size("fields") > 0))
 
 
-def point_field_counts(df: DataFrame, plant_time: str, fields: dict[str, str]) -> DataFrame:
-    """Values written and skipped per field (NULL values and untimed rows are
-    skipped)."""
-    long = df.select(F.col(plant_time).isNotNull().alias("timed"),
-                     F.explode(F.array(*[F.struct(F.lit(n).alias("field"), F.col(c).alias("v"))
-                                         for n, c in fields.items()])).alias("p"))
-    ok = F.col("timed") & F.col("p.v").isNotNull()
-    return (long.groupBy(F.col("p.field").alias("field"))
-            .agg(F.count_if(ok).alias("written"), F.count_if(~ok).alias("skipped")))
+def point_field_counts(records: DataFrame) -> DataFrame:
+    """Values written and skipped per measurement and field of records with
+    ``time`` and a map of ``fields`` (NULL values and untimed records are skipped)."""
+    ok = F.col("time").isNotNull() & F.col("value").isNotNull()
+    return (records.select("measurement", "time", F.explode("fields").alias("field", "value"))
+            .groupBy("measurement", "field").agg(F.count_if(ok).alias("written"), F.count_if(~ok).alias("skipped")))
 
 
 def line_protocol(points: DataFrame) -> Column:

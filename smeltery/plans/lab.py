@@ -209,14 +209,14 @@ def shift_outer_join(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("site", "date", "shift", shift_time("date", "shift").alias("date_time"), "values"))
 
 
-def chemistry_rows(lab: DataFrame, active: DataFrame) -> DataFrame:
+def chemistry_rows(lab: DataFrame, active: DataFrame | None = None) -> DataFrame:
     """The chemistry table before sink rules: gated means per material,
-    shift time and field, marker rows removed, active materials only."""
+    shift time and field, marker rows removed, ``active`` materials only if given."""
     cells = chemistry_cells(lab, drop_markers=True).withColumn("field", alnum_lower("header"))
     agg = cells.groupBy("site", "material_code", "date", "shift", "field").agg(*gated_mean())
     out = agg.select("site", "material_code", plant_to_utc(shift_time("date", "shift")).alias("date_time"),
                      "field", "value")
-    out = only_active(out, active)
+    out = out if active is None else only_active(out, active)
     w = Window.partitionBy("site", "material_code", "date_time")
     return out.withColumn("__any", F.max(F.col("value").isNotNull()).over(w)).filter("__any").drop("__any")
 
@@ -269,9 +269,9 @@ def monthly_chemistry_quantiles(spark: SparkSession, base_dir: str, accuracy: in
 
 # --- sieve analysis --------------------------------------------------------
 
-def fines_analysis_load(spark: SparkSession, base_dir: str, lab: DataFrame | None = None) -> DataFrame:
-    """Sieve distribution per material, shift time and size class."""
-    lab = sheet_mapped(_lab(spark, base_dir) if lab is None else lab, FINES_SHEETS, "material_code")
+def fines_rows(lab: DataFrame) -> DataFrame:
+    """Sieve distribution of every material, active or not, before sink rules."""
+    lab = sheet_mapped(lab, FINES_SHEETS, "material_code")
     cells = current_cells(carried_dates(by_sheet_row(lab)))
     cells = (cells.withColumn("size_class", size_class("header")).filter(F.col("size_class").isNotNull())
              .withColumn("date", raw_date(cells)).withColumn("shift", shift_letter("shift_text"))
@@ -283,9 +283,14 @@ def fines_analysis_load(spark: SparkSession, base_dir: str, lab: DataFrame | Non
             .withColumn("__any", F.max(F.col("v").isNotNull()).over(w)).filter("__any"))
     agg = (kept.groupBy("site", "material_code", "date", "shift", "size_class")
            .agg(exact_mean(round_half_away("v", 3)).alias("value")))
-    out = agg.select("site", "material_code", plant_to_utc(shift_time("date", "shift")).alias("date_time"),
-                     "size_class", "value")
-    return null_non_positive(only_active(out, _active_codes(spark, base_dir)), ["value"])
+    return agg.select("site", "material_code", plant_to_utc(shift_time("date", "shift")).alias("date_time"),
+                      "size_class", "value")
+
+
+def fines_analysis_load(spark: SparkSession, base_dir: str, lab: DataFrame | None = None) -> DataFrame:
+    """Sieve distribution per material, shift time and size class."""
+    rows = fines_rows(_lab(spark, base_dir) if lab is None else lab)
+    return null_non_positive(only_active(rows, _active_codes(spark, base_dir)), ["value"])
 
 
 # --- strength ------------------------------------------------------------------
@@ -363,13 +368,18 @@ def side_by_side_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
         *DUST_BASIC_FIELDS.values())
 
 
-def dust_basic_load(spark: SparkSession, base_dir: str, lab: DataFrame | None = None) -> DataFrame:
-    """Daily proximate analysis of the two dusts."""
+def dust_basic_rows(lab: DataFrame) -> DataFrame:
+    """Daily proximate analysis of every dust, active or not."""
     fields = list(DUST_BASIC_FIELDS.values())
-    recs = dust_basic_records(_lab(spark, base_dir) if lab is None else lab).withColumn("date", sheet_date("date_cell", "date_text"))
+    recs = dust_basic_records(lab).withColumn("date", sheet_date("date_cell", "date_text"))
     recs = null_negative(recs.filter(F.col("date").isNotNull()), fields).dropna(how="all", subset=fields)
-    out = daily_mean(recs, ["site", "material_code", "date"], fields)
-    return only_active(out, _active_codes(spark, base_dir)).select("site", "material_code", "date", *fields)
+    return daily_mean(recs, ["site", "material_code", "date"], fields)
+
+
+def dust_basic_load(spark: SparkSession, base_dir: str, lab: DataFrame | None = None) -> DataFrame:
+    """Daily proximate analysis of the two dusts."""
+    rows = dust_basic_rows(_lab(spark, base_dir) if lab is None else lab)
+    return only_active(rows, _active_codes(spark, base_dir)).select("site", "material_code", "date", *DUST_BASIC_FIELDS.values())
 
 
 def plant_key(tag) -> F.Column:
@@ -393,9 +403,9 @@ def plant_filter(spark: SparkSession, base_dir: str) -> DataFrame:
                                                          "col", "header")
 
 
-def dust_chemical_load(spark: SparkSession, base_dir: str, lab: DataFrame | None = None) -> DataFrame:
-    """Daily oxide analysis of the two dusts for furnace 2."""
-    sheets = sheet_mapped(_lab(spark, base_dir) if lab is None else lab, DUST_CHEMICAL_SHEETS, "material_code")
+def dust_chemical_rows(lab: DataFrame) -> DataFrame:
+    """Daily oxide analysis of every dust of furnace 2, active or not."""
+    sheets = sheet_mapped(lab, DUST_CHEMICAL_SHEETS, "material_code")
     cells = of_dust_plant(current_cells(sheets))  # a later revision may correct the plant
     field = alnum_lower(F.regexp_replace("header", "%", ""))
     c = (cells.withColumn("field", field).filter(F.col("field").isin(DUST_CHEMICAL_FIELDS))
@@ -405,9 +415,13 @@ def dust_chemical_load(spark: SparkSession, base_dir: str, lab: DataFrame | None
         *[F.max(F.when(F.col("field") == n, F.col("v"))).alias(n) for n in DUST_CHEMICAL_FIELDS])
     recs = recs.withColumn("date", sheet_date("date_cell", "date_text")).filter(F.col("date").isNotNull())
     recs = null_negative(recs, DUST_CHEMICAL_FIELDS).dropna(how="all", subset=DUST_CHEMICAL_FIELDS)
-    out = daily_mean(recs, ["site", "material_code", "date"], DUST_CHEMICAL_FIELDS)
-    return only_active(out, _active_codes(spark, base_dir)).select("site", "material_code", "date",
-                                                                   *DUST_CHEMICAL_FIELDS)
+    return daily_mean(recs, ["site", "material_code", "date"], DUST_CHEMICAL_FIELDS)
+
+
+def dust_chemical_load(spark: SparkSession, base_dir: str, lab: DataFrame | None = None) -> DataFrame:
+    """Daily oxide analysis of the two dusts for furnace 2."""
+    rows = dust_chemical_rows(_lab(spark, base_dir) if lab is None else lab)
+    return only_active(rows, _active_codes(spark, base_dir)).select("site", "material_code", "date", *DUST_CHEMICAL_FIELDS)
 
 
 def ash_type(sheet) -> F.Column:

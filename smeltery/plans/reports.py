@@ -29,6 +29,13 @@ def _cells(spark, base_dir, title: str) -> DataFrame:
     return read_table(spark, base_dir, "sheet_cells").filter(F.col("workbook").contains(title))
 
 
+def latest_sheets(cells: DataFrame) -> DataFrame:
+    """The cells of each sheet's latest revision."""
+    w = Window.partitionBy("site", "workbook", "sheet")
+    return (cells.withColumn("__latest", F.max("workbook_mtime").over(w))
+            .filter(F.col("workbook_mtime") == F.col("__latest")).drop("__latest"))
+
+
 def _month_number(name) -> F.Column:
     """Month number of a three-letter (or SEPT) or full English month name."""
     n = F.upper(name)
@@ -192,9 +199,7 @@ ID_NULLS = ["", "nan", "nat", "none"]
 
 def hot_metal_readings(cells: DataFrame) -> DataFrame:
     """Every dated sheet row of the latest hot-metal sheets, with or without a cast number; markers are NULL."""
-    w = Window.partitionBy("site", "workbook", "sheet")
-    cells = cells.withColumn("__latest", F.max("workbook_mtime").over(w)) \
-        .filter(F.col("workbook_mtime") == F.col("__latest")).drop("__latest")
+    cells = latest_sheets(cells)
     heads = row_cells(cells, 4, "label").withColumn("label", F.upper("label"))
     heads = numbered_duplicates(heads, SHEET_REV, "label", "col")
     fmap = F.create_map(*[F.lit(x) for kv in HOT_METAL_FIELDS.items() for x in kv])
@@ -529,7 +534,10 @@ def resolve_material_code(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stock_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summed stock per report key at each report time, as a map."""
-    cells = _cells(spark, base_dir, BULK_STOCK)
+    return stocks_by_time(_cells(spark, base_dir, BULK_STOCK))
+
+
+def stocks_by_time(cells: DataFrame) -> DataFrame:
     sec = stock_section(cells).filter(F.col("stock_num").isNotNull())
     al = resolve_aliases(sec).filter(F.col("report_key").isNotNull())
     per = sec.join(al, "label").groupBy("site", "report_time", "report_key").agg(F.sum("stock_num").alias("s"))
@@ -607,9 +615,7 @@ def stock_by_revision(cells: DataFrame, materials: DataFrame) -> DataFrame:
 def bulk_stock_rows(spark: SparkSession, base_dir: str, cells: DataFrame | None = None) -> DataFrame:
     """Bulk stock per site, material and report time, before sink rules."""
     cells = (read_table(spark, base_dir, "sheet_cells") if cells is None else cells).filter(F.col("workbook").contains(BULK_STOCK))
-    w = Window.partitionBy("site", "workbook", "sheet")
-    cells = cells.withColumn("__latest", F.max("workbook_mtime").over(w)) \
-        .filter(F.col("workbook_mtime") == F.col("__latest")).drop("__latest")
+    cells = latest_sheets(cells)
     per_sheet = stock_by_revision(cells, read_table(spark, base_dir, "materials"))
     return per_sheet.groupBy("site", "material_code", "date_time").agg(F.sum("stock_mt").alias("stock_mt"))
 

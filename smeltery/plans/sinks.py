@@ -8,13 +8,19 @@ partitioned export and the fan-out to several targets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.calendar import plant_to_utc
 from smeltery.operators.burden import WEIGHT_COLUMNS
+from smeltery.operators.joins import master_keys
 from smeltery.operators.merge import line_protocol, metric_points as points_of, point_field_counts, \
     prepare_payload as payload_rules
 from smeltery.operators.sinks import export_partitioned, fan_out, parquet_writer
+from smeltery.plans import reports
+from smeltery.plans.lab import DUST_BASIC_FIELDS, DUST_CHEMICAL_FIELDS, dust_basic_rows, dust_chemical_rows, only_active
 from smeltery.session import fresh_dir
 from smeltery.sources.tables import read_table
 
@@ -39,9 +45,46 @@ def metric_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return points_of(rows, "charge_data", "charge_time", ["site"], CHARGE_FIELDS, carry=["row_id"])
 
 
-def metric_field_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Values written and skipped per field of the charge points."""
-    return point_field_counts(read_table(spark, base_dir, "charge_rows"), "charge_time", CHARGE_FIELDS)
+def _record(rows: DataFrame, measurement: str, plant_time: str, tags: list[str], fields: Column) -> DataFrame:
+    """Rows as records for the time-series store; fields may still be NULL."""
+    tag_map = F.create_map(*[x for t in ["site", *tags] for x in (F.lit(t), F.col(t).cast("string"))])
+    return rows.select(F.lit(measurement).alias("measurement"), plant_to_utc(F.col(plant_time).cast("timestamp_ntz")).alias("time"),
+                       F.map_filter(tag_map, lambda k, v: v.isNotNull()).alias("tags"), fields.alias("fields"))
+
+
+def _columns(names: list[str]) -> Column:
+    return F.create_map(*[x for n in names for x in (F.lit(n), F.col(n).cast("double"))])
+
+
+def plant_records(lab: DataFrame, cells: DataFrame, materials: DataFrame) -> DataFrame:
+    """Production, dust, hot metal and stock as records, with values as reported (zeros and negatives stay)."""
+    active = master_keys(materials).filter("active").select(F.col("key").alias("__code"))
+    of = lambda title: cells.filter(F.col("workbook").contains(title))
+    production = reports.production_values(of(reports.PRODUCTION)).groupBy("site", "date").agg(
+        F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("values"))
+    parts = [
+        _record(production, "dpr_data", "date", [], F.col("values")),
+        _record(only_active(dust_basic_rows(lab), active), "dust_basic_analysis", "date", ["material_code"], _columns(list(DUST_BASIC_FIELDS.values()))),
+        _record(only_active(dust_chemical_rows(lab), active), "dust_chemical_analysis", "date", ["material_code"], _columns(DUST_CHEMICAL_FIELDS)),
+        _record(reports.hot_metal_readings(of(reports.HOT_METAL)), "hotmetal_slag_updated_data", "date_time", ["lab_sample_id", "cast_no"],
+                _columns(reports.HOT_METAL_MEASURES)),
+        _record(reports.stocks_by_time(reports.latest_sheets(of(reports.BULK_STOCK))), "rm_stock", "report_time", [], F.col("stocks")),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def plant_metric_points(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the plant's results as line protocol below ``out_dir``, with the values written and
+    skipped per field beside them; returns the points."""
+    out = out_dir or fresh_dir(spark, "plant-points")
+    computed = plant_records(*[read_table(spark, base_dir, t) for t in ("lab_readings", "sheet_cells", "materials")])
+    computed.write.mode("overwrite").parquet(f"{out}/records")  # computed once for the points and both reports
+    records = spark.read.schema(computed.schema).parquet(f"{out}/records")
+    filled = records.withColumn("fields", F.map_filter("fields", lambda k, v: v.isNotNull()))
+    points = filled.filter(F.col("time").isNotNull() & (F.size("fields") > 0))
+    write_points(points, f"{out}/points")
+    point_field_counts(records).write.mode("overwrite").parquet(f"{out}/counts")
+    return points
 
 
 def write_points(points: DataFrame, path: str) -> None:
