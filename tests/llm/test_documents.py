@@ -148,3 +148,26 @@ def test_mail_domain_of_many_parts(spark):
     text = "to a@b" + ".c" * 100_000 + " now"
     row = personal_data.with_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).select("base.start", "base.end").first()
     assert tuple(row) == ([3], [len(text) - 4])
+
+
+def test_text_with_many_numbers(spark, monkeypatch):
+    """Invented texts with more spans than are handled at a time equal the same spans found one text each."""
+    parts = [f"{i % 7}{1000000 + 37 * i} x{i}@b.co, token=ab{i}cdefghijklmnop; 4111 1111 1111 1111\n" for i in range(150)]
+    rows = spark.createDataFrame([(0, "".join(parts)), *enumerate(parts, 1)], "doc_id long, text string")
+    monkeypatch.setattr(personal_data, "BLOCK", 8)
+    monkeypatch.setattr(personal_data, "learn", lambda docs: (AllTrue(), 0.0))
+    found = {r.doc_id: r for r in personal_data.find(rows).collect()}
+    begins, want = np.cumsum([0, *map(len, parts)]).tolist(), []
+    for i, begin in enumerate(begins[:-1], 1):
+        want += [(x.kind, x.start + begin, x.end + begin, x.found) for x in [*found[i].base, *found[i].added]]
+    assert len(want) >= 4 * len(parts)
+    assert [tuple(x)[:4] for x in [*found[0].base, *found[0].added]] == sorted(want)
+    clean = {r.doc_id: r.text for r in personal_data.redacted(rows).collect()}
+    assert clean[0] == "".join(clean[i] for i in range(1, len(parts) + 1)) and "@" not in clean[0]
+
+
+class AllTrue:
+    """Stands for trees that choose every candidate."""
+
+    def column(self, shape):
+        return shape[0] * 0
