@@ -154,7 +154,7 @@ def test_text_with_many_numbers(spark, monkeypatch):
     """Invented texts with more spans than are handled at a time equal the same spans found one text each."""
     parts = [f"{i % 7}{1000000 + 37 * i} x{i}@b.co, token=ab{i}cdefghijklmnop; 4111 1111 1111 1111\n" for i in range(150)]
     rows = spark.createDataFrame([(0, "".join(parts)), *enumerate(parts, 1)], "doc_id long, text string")
-    monkeypatch.setattr(personal_data, "BLOCK", 8)
+    monkeypatch.setattr(personal_data, "BLOCK", 4)
     monkeypatch.setattr(personal_data, "learn", lambda docs: (AllTrue(), 0.0))
     found = {r.doc_id: r for r in personal_data.find(rows).collect()}
     begins, want = np.cumsum([0, *map(len, parts)]).tolist(), []
