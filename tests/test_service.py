@@ -43,3 +43,10 @@ def test_run_days_keep_later_readings_with_blank_dates(spark):
         .withColumn("date_text", F.lit(None).cast("string"))
     days = spark.createDataFrame([(dt.date(2026, 6, 1),)], "run_date date")
     assert lab_for_days(lab, days).count() == 3
+
+
+def test_each_stored_day_is_one_file(spark):
+    path = fresh_dir(spark, "test-load-files")
+    rows = spark.createDataFrame([("s", day, str(i), 1.0) for i in range(20) for day in DAYS], SCHEMA).repartition(5)
+    write_load(spark, path, rows, rows.select("site", "run_date"))
+    assert len(spark.read.parquet(path).inputFiles()) == len(DAYS)
