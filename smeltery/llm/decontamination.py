@@ -18,13 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.llm.sampling import about
 from smeltery.llm.words import chunks, ended, words
 
 STEP_WORDS = 32
 STEPS = 4
-# Documents that word frequencies are counted on. They only decide which words are looked up, not what is found.
-SAMPLE_ROWS = 4000
 # Benchmark items in one index. A larger benchmark is searched in several passes over the documents.
 ITEMS_PER_INDEX = 4000
 SAME, DOUBTFUL, ANSWERED = 0.8, 0.6, 0.6
@@ -91,7 +88,7 @@ def items_of(rows: list) -> list[Item]:
 
 
 def _frequencies(docs: DataFrame, terms: Terms) -> np.ndarray:
-    """How often a sample of the documents has each term."""
+    """How often the documents have each term."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(terms.hashes), np.int64)
@@ -101,8 +98,7 @@ def _frequencies(docs: DataFrame, terms: Terms) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["term", "n"])
 
     out = np.zeros(len(terms.hashes), np.int64)
-    sample = about(docs.select("doc_id", "text"), SAMPLE_ROWS).select(ended("text").alias("text"))
-    for term, n in sample.mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
+    for term, n in docs.select(ended("text").alias("text")).mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
         out[term] = n
     return out
 

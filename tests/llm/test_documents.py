@@ -106,6 +106,12 @@ def test_reworded_leaks_at_all_offsets(spark):
     assert sorted(r.doc_id for r in found.collect()) == list(range(96))
 
 
+def test_word_frequencies_count_all_documents(spark):
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.lit("one word or two").alias("text"))
+    terms = decontamination.Terms.of(np.unique(decontamination.items_of([(1, "one word or two more")])[0].words))
+    assert sorted(decontamination._frequencies(docs, terms)) == [0, 9000, 9000, 9000, 9000]
+
+
 # Personal data made up for the test.
 PERSONAL = ["a@b.c_d@e.f x@y x@y.z.", "1.2.3.4.5.6.7.8 300.1.1.1 99999999999.1.1.1", "+1 (017) 555-7713 +12 ++49 123 456 789-", "4111 1111 1111 1111, 4111111111111112",
             "é😀 a@b.co 4111-1111-1111-1111", "a" * 300 + "@b.com " + "1" * 400, None, ""]
