@@ -51,9 +51,11 @@ class Trees:
         return total
 
 
-def fit(rows: np.ndarray, label: np.ndarray, trees: int = 60, depth: int = 3, bins: int = 64, rate: float = 0.2, smoothing: float = 1.0) -> Trees:
-    """Fit trees to 0/1 labels with logistic loss. Without both labels the score is near the one that occurs."""
-    share = (label.sum() + 0.5) / (len(label) + 1)
+def fit(rows: np.ndarray, label: np.ndarray, trees: int = 60, depth: int = 3, bins: int = 64, rate: float = 0.2, smoothing: float = 1.0,
+        weight: np.ndarray | None = None) -> Trees:
+    """Fit trees to 0/1 labels with logistic loss. A row of ``weight`` n counts as n rows. Without both labels the score is near the one that occurs."""
+    weight = np.ones(len(label)) if weight is None else weight
+    share = ((label * weight).sum() + 0.5) / (weight.sum() + 1)
     base = float(np.log(share / (1 - share)))
     inner, leaves = 2 ** depth - 1, 2 ** depth
     feature, threshold, leaf = np.zeros((trees, inner), np.int64), np.full((trees, inner), np.inf), np.zeros((trees, leaves))
@@ -64,7 +66,7 @@ def fit(rows: np.ndarray, label: np.ndarray, trees: int = 60, depth: int = 3, bi
     margin = np.full(len(label), base)
     for t in range(trees):
         p = 1 / (1 + np.exp(-margin))
-        slope, bend = label - p, p * (1 - p)
+        slope, bend = weight * (label - p), weight * p * (1 - p)
         node = np.zeros(len(label), np.int64)
         for level in range(depth):
             first, width = 2 ** level - 1, 2 ** level

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.llm.boosting import Trees, fit
-from smeltery.llm.sampling import about
 
 # A match begins where the last one ended or where its first run begins: from
 # inside a run it could only fail again, at a cost that grows with the run's square.
@@ -37,7 +36,6 @@ BEFORE = 24
 SPANS = "array<struct<kind:int,start:int,end:int,found:string,before:string>>"
 # Spans handled at a time; work on a text with n spans grows with n * BLOCK + (n / BLOCK) ** 2.
 BLOCK = 32
-SAMPLE_ROWS = 10000
 # A candidate is chosen from this share of true ones on, on candidates held back from the fit.
 PRECISION = 0.95
 SHAPES = ["length", "digit_share", "upper_share", "groups", "hex_share", "distinct_share", "quoted", "assigned", "after_word"]
@@ -124,24 +122,38 @@ def _shape(span: Column) -> list[Column]:
         F.rlike(span["before"], F.lit("[\"']$")).cast("int"), F.rlike(span["before"], F.lit(r"[=:]\W{0,3}$")).cast("int"), F.rlike(span["before"], F.lit(r"\w\W{0,4}$")).cast("int"))]
 
 
-def learn(docs: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[Trees, float]:
+def _rounded(shape: list[Column]) -> list[Column]:
+    """Shapes rounded up, shares to sixteenths and counts to even numbers or powers of two.
+
+    So they take few different values, however many candidates there are. A tree that splits
+    at rounded values sends a shape and its rounded form the same way.
+    """
+    count = lambda x: F.when(x <= 32, F.ceil(x / 2) * 2).otherwise(F.pow(F.lit(2), F.ceil(F.log2(x))))
+    return [(count(x) if name in ("length", "groups") else F.ceil(x * 16) / 16).cast("double").alias(name) for name, x in zip(SHAPES, shape, strict=True)]
+
+
+def learn(docs: DataFrame) -> tuple[Trees, float]:
     """Trees and the log-odds from which a candidate is chosen.
 
-    Learned from the candidates of about ``rows`` documents. A candidate counts as true
-    where a name such as "token" or "password" stands before it, and formats that passed their check count too; all
+    Learned from the candidates of all documents, counted by their rounded shapes. A candidate counts as true
+    where a name such as "token" or "password" stands before it, and card numbers that passed their check count too; all
     others, failed card numbers among them, count as false. The trees see only shape and punctuation, so they also
     find values without such a name. If no threshold is precise enough, nothing is chosen.
     """
-    some = with_spans(about(docs.select("doc_id", "text"), rows))
-    named = some.select(F.explode("loose").alias("x")).select(*[v.alias(n) for v, n in zip(_shape(F.col("x")), SHAPES, strict=True)], F.rlike("x.before", F.lit(NAMED)).cast("int").alias("label"))
-    proven = some.select(F.explode("base").alias("x")).where(F.col("x.kind") == KINDS.index("card")).select(*[v.alias(n) for v, n in zip(_shape(F.col("x")), SHAPES, strict=True)], F.lit(1).alias("label"))
-    found = sorted(tuple(r) for r in named.union(proven).collect())
-    table = np.array(found, float).reshape(len(found), len(SHAPES) + 1)
-    held = np.arange(len(table)) % 4 == 0
-    trees = fit(table[~held, :-1], table[~held, -1], trees=12, depth=3)
-    margin, true = trees.margin(table[held, :-1]), table[held, -1] == 1
-    good = [m for m in np.unique(margin) if true[margin >= m].mean() >= PRECISION]
-    return trees, float(min(good)) - 1e-9 if good and true.any() else float("inf")
+    cards = F.filter("base", lambda x: x["kind"] == KINDS.index("card"))
+    # An outer explode, as Spark would put a filter with all of the search in it before a plain one.
+    some = with_spans(docs.select("doc_id", "text")).select(F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0, F.lit(False)).alias("held"), F.explode_outer(F.concat(cards, "loose")).alias("x"))
+    label = ((F.col("x.kind") == KINDS.index("card")) | F.rlike("x.before", F.lit(NAMED))).cast("int").alias("label")
+    counted = some.where("x is not null").select(*_rounded(_shape(F.col("x"))), label, "held").groupBy(*SHAPES, "label", "held").count()
+    found = sorted(tuple(r) for r in counted.collect())
+    table = np.array(found, float).reshape(len(found), len(SHAPES) + 3)
+    shapes, label, held, n = table[:, :len(SHAPES)], table[:, -3], table[:, -2] == 1, table[:, -1]
+    trees = fit(shapes[~held], label[~held], trees=12, depth=3, weight=n[~held])
+    order = np.argsort(-trees.margin(shapes[held]), kind="stable")
+    margin, true, all_ = trees.margin(shapes[held])[order], np.cumsum((label * n)[held][order]), np.cumsum(n[held][order])
+    last = np.append(margin[1:] != margin[:-1], True)[:len(margin)]  # candidates of equal log-odds are chosen together
+    good = margin[last & (true >= PRECISION * all_)]
+    return trees, float(good.min()) - 1e-9 if len(good) and true[-1] else float("inf")
 
 
 def find(docs: DataFrame) -> DataFrame:

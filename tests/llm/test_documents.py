@@ -138,6 +138,14 @@ def test_personal_data(spark, docs):
     assert personal_data.redacted(docs).where(F.col("text").contains("[")).count() == 0
 
 
+def test_all_candidates_are_learned_from(spark):
+    """Invented keys, a third of them named as such; the trees start at the log-odds of all that are not held back."""
+    named = F.col("doc_id") % 3 == 0
+    docs = spark.range(20000).withColumnRenamed("id", "doc_id").withColumn("text", F.concat(F.when(named, F.lit("token: ")).otherwise("see "), F.lit("abcdefghijklmnopqrst1")))
+    true, false = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(4)) != 0).agg(F.count_if(named), F.count_if(~named)).first()
+    assert np.isclose(personal_data.learn(docs)[0].base, np.log((true + 0.5) / (false + 0.5)))
+
+
 def test_dotted_columns_and_repeated_rows(spark, docs):
     """Columns with a dot survive every filter, and of rows with one doc_id one stays."""
     some = docs.where("doc_id < 5").select("doc_id", "text", F.lit(1).alias("a.b"))
