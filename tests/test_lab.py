@@ -49,3 +49,13 @@ def test_late_corrections_are_reported(spark):
     lab = spark.createDataFrame(rows, "site string, workbook string, sheet string, row_no int, col int, workbook_mtime timestamp_ntz, "
                                       "date_cell timestamp_ntz, date_text string, value_num double, value_text string")
     assert [tuple(r) for r in missed_corrections(lab).collect()] == [("s", "COKE", day.date(), 1, 1, day + dt.timedelta(days=4))]
+
+
+def merges_cells_by_hash(frame):
+    """Whether the first aggregation over the scan hashes; a maximum of texts would sort every cell."""
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    return [line for line in plan.splitlines() if "Aggregate(" in line][-1].lstrip(" :+-").startswith("HashAggregate")
+
+
+def test_dates_are_filled_without_sorting_cells(spark, data_dir):
+    assert merges_cells_by_hash(lab.forward_fill_dates(spark, data_dir))
