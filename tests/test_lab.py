@@ -59,3 +59,7 @@ def merges_cells_by_hash(frame):
 
 def test_dates_are_filled_without_sorting_cells(spark, data_dir):
     assert merges_cells_by_hash(lab.forward_fill_dates(spark, data_dir))
+
+
+def test_shifts_are_timed_without_sorting_cells(spark, data_dir):
+    assert merges_cells_by_hash(lab.shift_timestamps(spark, data_dir))
