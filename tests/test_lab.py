@@ -1,6 +1,6 @@
 import os
 
-from smeltery.plans import lab, lab_oracle
+from smeltery.plans import lab, lab_oracle, sinter
 from tests.compare import assert_same
 
 
@@ -63,3 +63,7 @@ def test_dates_are_filled_without_sorting_cells(spark, data_dir):
 
 def test_shifts_are_timed_without_sorting_cells(spark, data_dir):
     assert merges_cells_by_hash(lab.shift_timestamps(spark, data_dir))
+
+
+def test_half_shifts_are_placed_without_sorting_cells(spark, data_dir):
+    assert merges_cells_by_hash(sinter.half_shift_anchors(spark, data_dir))
