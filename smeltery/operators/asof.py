@@ -38,15 +38,18 @@ def intervals_by_day(intervals: DataFrame, key: str, ts: str, horizon: DataFrame
 
 
 def asof_join(events: DataFrame, event_ts: str, by_day: DataFrame, key: str, ts: str,
-              keep: list[str]) -> DataFrame:
+              keep: list[str], event_day: str | None = None) -> DataFrame:
     """Backward, inclusive left as-of join without tolerance.
 
     Each event takes the columns ``keep`` of the interval containing its
     time; events before the first interval or without a time get NULLs.
+    ``event_day`` names a column with the event's plant day, so that events
+    already partitioned by ``key`` and day stay where they are.
     """
+    on_day = F.to_date(F.col(event_ts)) if event_day is None else F.col(event_day)
     right = by_day.select(F.col(key).alias("__k"), F.col("day").alias("__day"),
                           F.col(ts).alias("__from"), F.col("valid_to").alias("__to"), *keep)
-    cond = ((F.col(key) == F.col("__k")) & (F.to_date(F.col(event_ts)) == F.col("__day")) &
+    cond = ((F.col(key) == F.col("__k")) & (on_day == F.col("__day")) &
             (F.col("__from") <= F.col(event_ts)) &
             (F.col("__to").isNull() | (F.col(event_ts) < F.col("__to"))))
     return events.join(right, cond, "left").drop("__k", "__day", "__from", "__to")

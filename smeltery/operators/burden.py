@@ -2,8 +2,7 @@
 
 A charge row carries the weight of each of its 19 hoppers; the hopper
 snapshot in force says which material each hopper held. Both are arrays on
-the same row after the as-of join. The hoppers become rows that are summed per
-charge on the partitioning that the charges already have.
+the same row after the as-of join, where they are summed per code.
 """
 
 from __future__ import annotations
@@ -53,36 +52,29 @@ def hopper_pairs(codes: Column) -> Column:
                       lambda c, w: F.struct(c.alias("code"), (F.coalesce(w, F.lit(0.0)) / 1000.0).alias("tonnes")))
 
 
-def with_burden(df: DataFrame, codes: str = "codes", keys: tuple[str, ...] = ("site", "charge_time")) -> DataFrame:
+def with_sums(df: DataFrame, pairs: Column, name: str) -> DataFrame:
+    """Add ``name``, an array of ``struct(code, tonnes)``: the tonnes of each code
+    among a charge's ``pairs`` that hold a code and a weight other than zero.
+
+    The sums are made inside the charge's row, so that nothing is shuffled or sorted,
+    however many charges there are. The pairs are a column of their own: inside
+    the function that sums a code, they would be built again for every code."""
+    code = F.array_distinct(F.transform("__charged", lambda p: p["code"]))
+    add = lambda code: lambda t, p: F.when(p["code"] == code, t + p["tonnes"]).otherwise(t)
+    sums = F.transform(code, lambda c: F.struct(c.alias("code"), F.aggregate("__charged", F.lit(0.0), add(c)).alias("tonnes")))
+    charged = F.filter(pairs, lambda p: p["code"].isNotNull() & (p["tonnes"] != 0))
+    return df.withColumn("__charged", charged).withColumn(name, sums).drop("__charged")
+
+
+def with_burden(df: DataFrame, codes: str = "codes") -> DataFrame:
     """Add the 26 burden columns (tonnes, 0 when nothing maps) to charges
-    carrying their snapshot's cleaned ``codes`` array; ``keys`` identify a
-    charge (one row per key).
-
-    The (column, tonnes) pairs of each charge are exploded and summed per
-    charge and column in one aggregation; the charge's other columns are
-    carried with ``first`` (exact, as they are constant per key). Charges
-    arrive hash-partitioned and sorted by their keys from keeping the last
-    line per charge, so this adds neither a shuffle nor a sort, and every
-    expression stays small enough for generated code."""
-    pairs = F.filter(F.transform(hopper_pairs(F.col(codes)),
-                                 lambda p: F.struct(column_for_code(p["code"]).alias("col"), p["tonnes"].alias("t"))),
-                     lambda p: p["col"].isNotNull())
-    carried = [c for c in df.columns if c not in keys]
-    long = df.select("*", F.explode_outer(pairs).alias("__p"))
-    sums = [F.coalesce(F.sum(F.when(F.col("__p.col") == n, F.col("__p.t"))), F.lit(0.0)).alias(n)
-            for n in BURDEN_COLUMNS]
-    out = long.groupBy(*keys).agg(*[F.first(c).alias(c) for c in carried], *sums)
-    return out.select(*df.columns, *BURDEN_COLUMNS)
+    carrying their snapshot's cleaned ``codes`` array."""
+    columns = F.transform(codes, column_for_code)
+    out = with_sums(df, hopper_pairs(columns), "__sums").withColumn("__tonnes", F.map_from_entries("__sums"))
+    return out.select(*df.columns, *[F.coalesce(F.col("__tonnes")[n], F.lit(0.0)).alias(n) for n in BURDEN_COLUMNS])
 
 
 def tonnes_by_code(df: DataFrame, codes: str = "codes", keys: tuple[str, ...] = ("site", "charge_time")) -> DataFrame:
     """Long form: one row per charge (``keys``) and code with its tonnes,
-    kept when some hopper holding the code has a non-zero weight.
-
-    Grouping by (keys, code) is satisfied by the charges' existing hash
-    partitioning on ``keys``, so no shuffle is added."""
-    pairs = F.filter(hopper_pairs(F.col(codes)), lambda p: p["code"].isNotNull())
-    long = df.select(*keys, F.explode(pairs).alias("__p"))
-    return (long.groupBy(*keys, F.col("__p.code").alias("code"))
-            .agg(F.sum("__p.tonnes").alias("tonnes"), F.bool_or(F.col("__p.tonnes") != 0).alias("__nz"))
-            .filter("__nz").drop("__nz"))
+    kept when some hopper holding the code has a non-zero weight."""
+    return with_sums(df, hopper_pairs(F.col(codes)), "__sums").select(*keys, F.inline("__sums"))

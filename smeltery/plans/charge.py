@@ -61,9 +61,20 @@ def with_snapshot(charges: DataFrame, history: DataFrame, horizon_rows: DataFram
     return asof_join(charges, "charge_time", days, "site", "valid_from", ["snapshot_id", "codes"])
 
 
+def latest_with_snapshot(charge_rows: DataFrame, history: DataFrame) -> DataFrame:
+    """`latest_charges` with the snapshot in force.
+
+    Lines are dealt out by site and plant day once. Both steps work within a
+    day, so the wide lines are not moved again for the join."""
+    day = "__charge_day"
+    timed = charge_rows.filter(F.col("charge_time").isNotNull()).withColumn(day, F.to_date("charge_time"))
+    last = keep_last(timed.repartition("site", day), ["site", day, "charge_time"], ["row_id"])
+    return asof_join(last, "charge_time", snapshot_days(history, charge_rows), "site", "valid_from", ["snapshot_id", "codes"], day).drop(day)
+
+
 def burden_rows(charge_rows: DataFrame, history: DataFrame) -> DataFrame:
     """Deduplicated charges with the 26 burden columns, before sink rules."""
-    return with_burden(with_snapshot(latest_charges(charge_rows), history, charge_rows))
+    return with_burden(latest_with_snapshot(charge_rows, history))
 
 
 def burden_table(rows: DataFrame) -> DataFrame:
@@ -125,14 +136,13 @@ def charge_burden_load(spark: SparkSession, base_dir: str, charge_rows: DataFram
 def charge_material_tonnage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tonnes per charge and material code, codes not renamed."""
     charges, history = _tables(spark, base_dir)
-    rows = with_snapshot(latest_charges(charges), history, charges)
-    return tonnes_by_code(rows).select("site", "charge_time", "code", "tonnes")
+    return tonnes_by_code(latest_with_snapshot(charges, history))
 
 
 def unmapped_charge_materials(spark: SparkSession, base_dir: str) -> DataFrame:
     """Codes that carried weight but feed no burden column."""
     charges, history = _tables(spark, base_dir)
-    return unmapped_codes(with_snapshot(latest_charges(charges), history, charges))
+    return unmapped_codes(latest_with_snapshot(charges, history))
 
 
 def daily_burden_consumption(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -95,3 +95,29 @@ def test_odd_rows(spark):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(charge.charge_burden_load(spark, odd), odd, charge_oracle.CHARGE_BURDEN_LOAD_SQL)
+
+
+def test_charge_lines_are_moved_once(spark, tmp_path):
+    # without broadcasts, as with many snapshots: keeping the last line, the join and the sums share one shuffle of the weights
+    data_dir, t = str(tmp_path), dt.datetime(2026, 9, 21, 8)
+    spark.createDataFrame([charge_row(1, "s1", t, {1: 1475.0})], CHARGE_ROWS).write.parquet(f"{data_dir}/charge_rows.parquet")
+    spark.createDataFrame([(1, "s1", t, ["ore_1"] * 19, None)], HOPPER_HISTORY).write.parquet(f"{data_dir}/hopper_history.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for query in (charge.charge_material_tonnage, charge.charge_burden_load):
+            plan = query(spark, data_dir)._jdf.queryExecution().executedPlan()
+            moved = [node.output().toString() for node in _nodes(plan) if node.nodeName() == "Exchange"]
+            assert len([columns for columns in moved if "hopper_1_act" in columns]) == 1
+            assert not [columns for columns in moved if "code#" in columns or "sum#" in columns]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def _nodes(plan):
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.initialPlan()
+    found, children = [plan], plan.children()
+    for i in range(children.size()):
+        found += _nodes(children.apply(i))
+    return found
