@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from smeltery.functions.calendar import (half_shift, half_shift_anchor, last_free_clock_minutes, received_clock_minutes,
+from smeltery.functions.calendar import (half_shift, half_shift_anchor, last_free_clock_minutes, plant_to_utc, received_clock_minutes,
                                          sheet_date, shift_letter, shift_time, strict_clock_seconds)
 from smeltery.functions.text import lab_number, strict_number
 from smeltery.plans.lab import plant_key, size_class
@@ -80,3 +80,9 @@ def test_clocks_and_half_shifts(spark):
     df = spark.createDataFrame(rows, "shift string, clock string, half string, minutes int").withColumn("slot", F.lit("9"))
     for row in df.select("*", half_shift("shift", "slot").alias("h"), last_free_clock_minutes("clock").alias("m")).collect():
         assert (row.h, row.m) == (row.half, row.minutes)
+
+
+def test_stored_shift_time_names_its_texts_once(spark):
+    # a filter on the stored time repeats its expression for every cell, texts and all
+    stored = plant_to_utc(shift_time(F.col("made_up_date"), F.col("made_up_shift")))
+    assert str(stored).count("made_up_date") == str(stored).count("made_up_shift") == 1
