@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from smeltery.operators.sinks import upsert_table
 from smeltery.plans import sinks, sinks_oracle
 from tests.compare import assert_same
 
@@ -7,3 +9,11 @@ from tests.compare import assert_same
 @pytest.mark.parametrize("name", ["prepare_payload", "import_audit", "metric_points"])
 def test_sinks_against_reference_sql(spark, data_dir, name):
     assert_same(getattr(sinks, name)(spark, data_dir), data_dir, getattr(sinks_oracle, f"{name.upper()}_SQL"))
+
+
+def test_upsert_writes_few_files_per_partition(spark, tmp_path):
+    rows = spark.range(0, 8000, 1, 8).withColumn("site", F.col("id") % 4)  # every task holds rows of every site
+    path = tmp_path / "table"
+    upsert_table(spark, str(path), rows, ["id"], ["site"], merge=lambda current, changes: current.unionByName(changes))
+    assert spark.read.parquet(str(path)).count() == 8000
+    assert len(list(path.glob("site=*/*.parquet"))) == 4
