@@ -67,3 +67,12 @@ def test_shifts_are_timed_without_sorting_cells(spark, data_dir):
 
 def test_half_shifts_are_placed_without_sorting_cells(spark, data_dir):
     assert merges_cells_by_hash(sinter.half_shift_anchors(spark, data_dir))
+
+
+def test_cells_are_dealt_out_in_the_set_number_of_parts(spark, data_dir):
+    """Small compressed parts would else be merged into few tasks that hold many more cells than they seem to."""
+    from smeltery.operators.cells import by_sheet_row, row_contexts
+    readings = spark.read.parquet(f"{data_dir}/lab_readings.parquet")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert by_sheet_row(readings).rdd.getNumPartitions() == parts
+    assert row_contexts(readings, "shift_text").rdd.getNumPartitions() == parts
