@@ -76,3 +76,15 @@ def test_cells_are_dealt_out_in_the_set_number_of_parts(spark, data_dir):
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert by_sheet_row(readings).rdd.getNumPartitions() == parts
     assert row_contexts(readings, "shift_text").rdd.getNumPartitions() == parts
+
+
+def test_correction_feed_reads_the_cells_once(spark, data_dir):
+    plan = sinter.correction_feed(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Join" not in plan
+
+
+def test_sheets_are_found_by_folded_name(spark):
+    from smeltery.operators.cells import of_sheets
+    names = ["BF1 Sinter  Lab ", "\tbf1 sinter lab", "sinter", "sinter 2", "bf1sinter lab", None]
+    found = of_sheets(spark.createDataFrame([(n,) for n in names], "sheet string"), "bf1 sinter lab", "sinter")
+    assert {r.sheet for r in found.collect()} == set(names[:3])
