@@ -50,3 +50,14 @@ def test_each_stored_day_is_one_file(spark):
     rows = spark.createDataFrame([("s", day, str(i), 1.0) for i in range(20) for day in DAYS], SCHEMA).repartition(5)
     write_load(spark, path, rows, rows.select("site", "run_date"))
     assert len(spark.read.parquet(path).inputFiles()) == len(DAYS)
+
+
+def files_read(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString().count("] parquet")
+
+
+def test_run_days_are_searched_in_one_pass(spark, data_dir):
+    from smeltery.plans.service import lab_for_days
+    lab = spark.read.parquet(f"{data_dir}/lab_readings.parquet")
+    days = spark.sql("SELECT DATE'2026-06-24' AS run_date")
+    assert files_read(lab_for_days(lab, days)) == 1
