@@ -61,3 +61,8 @@ def test_run_days_are_searched_in_one_pass(spark, data_dir):
     lab = spark.read.parquet(f"{data_dir}/lab_readings.parquet")
     days = spark.sql("SELECT DATE'2026-06-24' AS run_date")
     assert files_read(lab_for_days(lab, days)) == 1
+
+
+def test_availability_computes_the_loads_once(spark, data_dir):
+    from smeltery.plans.service import availability_report
+    assert files_read(availability_report(spark, data_dir)) == 0
