@@ -21,7 +21,7 @@ from smeltery.operators.merge import line_protocol, metric_points as points_of,
 from smeltery.operators.sinks import export_partitioned, fan_out, parquet_writer
 from smeltery.plans import reports
 from smeltery.plans.lab import DUST_BASIC_FIELDS, DUST_CHEMICAL_FIELDS, dust_basic_rows, dust_chemical_rows, only_active
-from smeltery.session import fresh_dir
+from smeltery.session import checkpoint, fresh_dir
 from smeltery.sources.tables import read_table
 
 CHARGE_FIELDS = {f"hopper_{i}": f"hopper_{i}_act" for i in range(1, 20)}
@@ -111,12 +111,13 @@ def snapshot_export(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """Export the charge table partitioned by site and plant day; returns the
     rows written per partition, read back from the written dataset."""
     from smeltery.plans.charge import burden_table, burden_rows
-    rows = burden_rows(read_table(spark, base_dir, "charge_rows"), read_table(spark, base_dir, "hopper_history"))
+    # both datasets are made of these rows
+    rows = checkpoint(burden_rows(read_table(spark, base_dir, "charge_rows"), read_table(spark, base_dir, "hopper_history")).drop("codes"))
     final = burden_table(rows)
     day = F.to_date(F.col("date_time") + F.expr("INTERVAL '05:30' HOUR TO MINUTE"))
     out = out_dir or fresh_dir(spark, "charge-export")
     export_partitioned(final.withColumn("day", day), f"{out}/final", ["site", "day"])
-    export_partitioned(rows.withColumn("day", F.to_date("charge_time")).drop("codes"), f"{out}/raw",
+    export_partitioned(rows.withColumn("day", F.to_date("charge_time")), f"{out}/raw",
                        ["site", "day"])
     written = spark.read.parquet(f"{out}/final")
     return written.groupBy("site", "day").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -66,3 +66,11 @@ def test_run_days_are_searched_in_one_pass(spark, data_dir):
 def test_availability_computes_the_loads_once(spark, data_dir):
     from smeltery.plans.service import availability_report
     assert files_read(availability_report(spark, data_dir)) == 0
+
+
+def test_both_exports_come_from_stored_rows(spark, data_dir, monkeypatch):
+    from smeltery.plans import sinks
+    written, write = [], sinks.export_partitioned
+    monkeypatch.setattr(sinks, "export_partitioned", lambda df, *to: (written.append(files_read(df)), write(df, *to)))
+    sinks.snapshot_export(spark, data_dir)
+    assert written == [0, 0]
