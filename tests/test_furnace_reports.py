@@ -74,3 +74,22 @@ def test_skipped_stock_is_not_in_the_load(spark, data_dir):
     found = skipped.skipped_materials_report(spark, data_dir).filter("load = 'material_stock_load'")
     loaded = reports.material_stock_load(spark, data_dir).select("site", F.lower("material_code").alias("code")).distinct()
     assert found.select("site", F.lower("material_code").alias("code")).intersect(loaded).isEmpty()
+
+
+def moved(frame):
+    """Names of the columns in each group of rows that is dealt out by a given number of parts."""
+    plan, found = frame._jdf.queryExecution().optimizedPlan(), []
+
+    def walk(node):
+        if node.nodeName() == "RepartitionByExpression":
+            found.append({node.output().apply(i).name() for i in range(node.output().size())})
+        for i in range(node.children().size()):
+            walk(node.children().apply(i))
+
+    walk(plan)
+    return found
+
+
+def test_chemistry_moves_only_what_is_read_from_texts(spark, data_dir):
+    cells, = moved(lab.chemistry_rows(spark.read.parquet(f"{data_dir}/lab_readings.parquet")))
+    assert "value" in cells and not cells & {"value_text", "date_text", "shift_text", "time_text", "tag_text"}
