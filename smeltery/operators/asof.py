@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def validity_intervals(snapshots: DataFrame, key: str, ts: str, tiebreak: str) -> DataFrame:
+def validity_intervals(snapshots: DataFrame, key: str | list[str], ts: str, tiebreak: str) -> DataFrame:
     """Add ``valid_to``: the next snapshot's ``ts`` within ``key`` ordered by
     ``(ts, tiebreak)``, NULL for the last. Equal times give the earlier
     snapshot an empty interval, so the later one wins."""
@@ -38,18 +38,23 @@ def intervals_by_day(intervals: DataFrame, key: str, ts: str, horizon: DataFrame
 
 
 def asof_join(events: DataFrame, event_ts: str, by_day: DataFrame, key: str, ts: str,
-              keep: list[str], event_day: str | None = None) -> DataFrame:
+              keep: list[str], event_day: str | None = None, within: str | None = None) -> DataFrame:
     """Backward, inclusive left as-of join without tolerance.
 
     Each event takes the columns ``keep`` of the interval containing its
     time; events before the first interval or without a time get NULLs.
     ``event_day`` names a column with the event's plant day, so that events
-    already partitioned by ``key`` and day stay where they are.
+    already partitioned by ``key`` and day stay where they are. ``within``
+    names a second key, such as a material of a site. It is compared among the
+    intervals of a day, not used to partition, so events need not move for it.
     """
     on_day = F.to_date(F.col(event_ts)) if event_day is None else F.col(event_day)
     right = by_day.select(F.col(key).alias("__k"), F.col("day").alias("__day"),
-                          F.col(ts).alias("__from"), F.col("valid_to").alias("__to"), *keep)
+                          F.col(ts).alias("__from"), F.col("valid_to").alias("__to"), *keep,
+                          *([] if within is None else [F.col(within).alias("__within")]))
     cond = ((F.col(key) == F.col("__k")) & (on_day == F.col("__day")) &
             (F.col("__from") <= F.col(event_ts)) &
             (F.col("__to").isNull() | (F.col(event_ts) < F.col("__to"))))
-    return events.join(right, cond, "left").drop("__k", "__day", "__from", "__to")
+    if within is not None:  # an equality would become a key of the join
+        cond = cond & (F.col(within) <= F.col("__within")) & (F.col(within) >= F.col("__within"))
+    return events.join(right, cond, "left").drop("__k", "__day", "__from", "__to", "__within")

@@ -61,20 +61,23 @@ def with_snapshot(charges: DataFrame, history: DataFrame, horizon_rows: DataFram
     return asof_join(charges, "charge_time", days, "site", "valid_from", ["snapshot_id", "codes"])
 
 
+CHARGE_DAY = "__charge_day"
+
+
 def latest_with_snapshot(charge_rows: DataFrame, history: DataFrame) -> DataFrame:
-    """`latest_charges` with the snapshot in force.
+    """`latest_charges` with the snapshot in force and the plant day (`CHARGE_DAY`).
 
-    Lines are dealt out by site and plant day once. Both steps work within a
+    Lines are dealt out by site and plant day once. All steps work within a
     day, so the wide lines are not moved again for the join."""
-    day = "__charge_day"
+    day = CHARGE_DAY
     timed = charge_rows.filter(F.col("charge_time").isNotNull()).withColumn(day, F.to_date("charge_time"))
     last = keep_last(timed.repartition("site", day), ["site", day, "charge_time"], ["row_id"])
-    return asof_join(last, "charge_time", snapshot_days(history, charge_rows), "site", "valid_from", ["snapshot_id", "codes"], day).drop(day)
+    return asof_join(last, "charge_time", snapshot_days(history, charge_rows), "site", "valid_from", ["snapshot_id", "codes"], day)
 
 
 def burden_rows(charge_rows: DataFrame, history: DataFrame) -> DataFrame:
     """Deduplicated charges with the 26 burden columns, before sink rules."""
-    return with_burden(latest_with_snapshot(charge_rows, history))
+    return with_burden(latest_with_snapshot(charge_rows, history).drop(CHARGE_DAY))
 
 
 def burden_table(rows: DataFrame) -> DataFrame:
@@ -133,10 +136,11 @@ def charge_burden_load(spark: SparkSession, base_dir: str, charge_rows: DataFram
     return burden_table(burden_rows(charges, history))
 
 
-def charge_material_tonnage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tonnes per charge and material code, codes not renamed."""
+def charge_material_tonnage(spark: SparkSession, base_dir: str, keys: tuple[str, ...] = ("site", "charge_time")) -> DataFrame:
+    """Tonnes per charge and material code, codes not renamed. With `CHARGE_DAY`
+    among the ``keys``, steps per site and day find the rows dealt out already."""
     charges, history = _tables(spark, base_dir)
-    return tonnes_by_code(latest_with_snapshot(charges, history))
+    return tonnes_by_code(latest_with_snapshot(charges, history), keys=keys)
 
 
 def unmapped_charge_materials(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.calendar import utc_to_plant
 from smeltery.operators.asof import asof_join, intervals_by_day, validity_intervals
-from smeltery.plans.charge import charge_material_tonnage, daily_burden_consumption
+from smeltery.plans.charge import CHARGE_DAY, charge_days, charge_material_tonnage, daily_burden_consumption
 from smeltery.plans.lab import rm_chemistry_load
 from smeltery.plans.reports import HOT_METAL_MEASURES, daily_production_load, hot_metal_analysis_load
 from smeltery.plans.sinter import MATERIAL, sinter_chemistry_feed
+from smeltery.sources.tables import read_table
 
 # Component: its field in the shift chemistry, and in the sinter series.
 COMPONENTS = {"fe": ("fet", "fe_t"), "cao": ("cao", "cao"), "sio2": ("sio2", "sio2"), "al2o3": ("al2o3", "al2o3"),
@@ -25,19 +26,23 @@ def analyses(chemistry: DataFrame, sinter: DataFrame) -> DataFrame:
     return other.unionByName(own).withColumn("analysed_at", utc_to_plant("date_time")).drop("date_time")
 
 
-def with_analysis_in_force(tonnage: DataFrame, analysed: DataFrame) -> DataFrame:
+def with_analysis_in_force(tonnage: DataFrame, analysed: DataFrame, last_days: DataFrame | None = None, day: str | None = None) -> DataFrame:
     """Attach to each charged material the latest known value of every component, however old.
 
     An analysis may lack components, so each one's last value is carried forward
     first. What is in force then changes only at an analysis; these intervals
-    are cut into days, and charges meet them by site, code and day."""
-    known = F.struct("site", "code")
-    w = Window.partitionBy("site", "code").orderBy("analysed_at").rowsBetween(Window.unboundedPreceding, 0)
-    carried = analysed.select(known.alias("material"), "analysed_at", *[F.last(c, ignorenulls=True).over(w).alias(c) for c in COMPONENTS])
-    charged = tonnage.withColumn("material", known)
-    horizon = charged.groupBy("material").agg(F.to_date(F.max("charge_time")).alias("last_day"))
-    days = intervals_by_day(validity_intervals(carried, "material", "analysed_at", "analysed_at"), "material", "analysed_at", horizon)
-    return asof_join(charged, "charge_time", days, "material", "analysed_at", list(COMPONENTS)).drop("material")
+    are cut into days, and charges meet them by site and day.
+
+    ``last_days`` holds each site's ``last_day`` with charges (default: that of
+    ``tonnage``), ``day`` names a column by which, with the site, ``tonnage`` is
+    partitioned. With both, charges are computed once and stay where they are."""
+    material = ["site", "code"]
+    w = Window.partitionBy(*material).orderBy("analysed_at").rowsBetween(Window.unboundedPreceding, 0)
+    carried = analysed.select(*material, "analysed_at", *[F.last(c, ignorenulls=True).over(w).alias(c) for c in COMPONENTS])
+    if last_days is None:
+        last_days = tonnage.groupBy("site").agg(F.to_date(F.max("charge_time")).alias("last_day"))
+    days = intervals_by_day(validity_intervals(carried, material, "analysed_at", "analysed_at"), "site", "analysed_at", last_days)
+    return asof_join(tonnage, "charge_time", days, "site", "analysed_at", list(COMPONENTS), day, within="code")
 
 
 def component_balance(charged: DataFrame) -> DataFrame:
@@ -51,7 +56,9 @@ def component_balance(charged: DataFrame) -> DataFrame:
 def burden_chemistry_input(spark: SparkSession, base_dir: str) -> DataFrame:
     """Iron and slag-forming oxides charged per site and day, by the analysis in force for each material."""
     analysed = analyses(rm_chemistry_load(spark, base_dir), sinter_chemistry_feed(spark, base_dir))
-    return component_balance(with_analysis_in_force(charge_material_tonnage(spark, base_dir), analysed))
+    last_days = charge_days(read_table(spark, base_dir, "charge_rows")).groupBy("site").agg(F.max("day").alias("last_day"))
+    tonnage = charge_material_tonnage(spark, base_dir, ("site", "charge_time", CHARGE_DAY))
+    return component_balance(with_analysis_in_force(tonnage, analysed, last_days, CHARGE_DAY))
 
 
 HOT_METAL_METRIC, SLAG_METRIC = "hot metal production", "slag generation"

@@ -65,3 +65,9 @@ def test_burden_chemistry_of_the_tables(spark, data_dir):
                 values[r.site, r.material_code, c].append((r["at"], r[field]))
     assert values
     check(burden_chemistry_input(spark, data_dir).collect(), balance(tonnage, values))
+
+
+def test_charges_are_read_once(spark, data_dir):
+    """The analyses in force meet the charges where they are; nothing makes the tonnages a second time."""
+    plan = burden_chemistry_input(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("inline(") == 2  # the charged codes, and the components of a day
