@@ -93,3 +93,9 @@ def moved(frame):
 def test_chemistry_moves_only_what_is_read_from_texts(spark, data_dir):
     cells, = moved(lab.chemistry_rows(spark.read.parquet(f"{data_dir}/lab_readings.parquet")))
     assert "value" in cells and not cells & {"value_text", "date_text", "shift_text", "time_text", "tag_text"}
+
+
+def test_sieve_cells_are_moved_twice(spark, data_dir):
+    """To their revision's sheet, where dates are carried down, and to their sheet row."""
+    found = moved(lab.fines_rows(spark.read.parquet(f"{data_dir}/lab_readings.parquet")))
+    assert len(found) == 2 and not any("value_text" in cells for cells in found)
